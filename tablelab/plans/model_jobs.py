@@ -250,7 +250,7 @@ def polynomial_regression(spark: SparkSession, data_dir: str, max_degree: int =
         b = M.solve_least_squares(tr[0][:k, :k], tr[1][:k])
         train_mse = M.sse_from_moments(b, tr[0][:k, :k], tr[1][:k], tr[2]) / tr[3]
         test_sse = M.sse_from_moments(b, te[0][:k, :k], te[1][:k], te[2])
-        out.append((d, train_mse, test_sse / te[3], 1 - test_sse / sst))
+        out.append((d, float(train_mse), float(test_sse / te[3]), float(1 - test_sse / sst)))
     best = max(out, key=lambda r: (r[3], -r[0]))[0]
     rows_out = [(d, a, b_, c, d == best) for d, a, b_, c in out]
     return spark.createDataFrame(rows_out, "degree int, train_mse double, test_mse double, test_r2 double, "
@@ -418,7 +418,7 @@ def text_nb(spark: SparkSession, data_dir: str, alpha: float = 1e-9) -> DataFram
     logp = (grid.join(tw, [TARGET, "term"], "left").join(totals, TARGET, "left")
             .select(TARGET, "term", F.log((F.coalesce("_w", F.lit(0.0)) + alpha) /
                                           (F.coalesce("_tot", F.lit(0.0)) + alpha * v)).alias("_lp")))
-    test_w = weights.where(~F.col("is_train"))
+    test_w = weights.where(~F.col("is_train")).drop(TARGET)
     scored = (test_w.join(logp, "term").groupBy(*KEYS, F.col(f"{TARGET}").alias("_cls"))
               .agg(F.sum(F.col("weight") * F.col("_lp")).alias("_s")))
     test_rows = split.where(~F.col("is_train")).select(*KEYS, F.col(TARGET).alias("label"))
