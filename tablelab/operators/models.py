@@ -61,8 +61,8 @@ def exact_split(df: DataFrame, keys: Sequence[str], seed: int = 42, test_frac: f
     depend on partitioning; copies with equal keys sit next to each other.
     """
     from tablelab.functions.ranking import row_numbers
-    h = df.withColumn("_h", seeded_hash(seed, list(keys)))
-    n = df.count()
+    h = df.withColumn("_h", seeded_hash(seed, list(keys))).persist()
+    n = h.count()
     n_test = int(np.ceil(test_frac * n))
     ranked = row_numbers(h, [], ["_h", *keys], "_rank")
     return ranked.withColumn("is_train", F.col("_rank") > n_test).drop("_h", "_rank")
@@ -142,7 +142,7 @@ def fit_classifier(kind: str, train: DataFrame, label_idx: str = "y", seed: int
         n = train.count()
         est = LogisticRegression(featuresCol="_vec", labelCol=label_idx, regParam=1.0 / max(n, 1),
                                  elasticNetParam=0.0, standardization=False, maxIter=params.get("max_iter", 1000),
-                                 tol=1e-10)
+                                 tol=1e-6)
     elif kind == "decision_tree":
         depth = params.get("max_depth", 3)
         est = DecisionTreeClassifier(featuresCol="_vec", labelCol=label_idx, impurity="gini",
@@ -451,8 +451,8 @@ def smote(train: DataFrame, ids: Sequence[str], feat: str, label: str, k: int =
           threshold: float = 0.8) -> DataFrame:
     """Grow every class to the largest class with points x + u·(z − x).
 
-    z is one of x's k nearest same-class rows (fewer in a small class); u is a
-    seeded uniform in [0, 1). Classes are only grown when smallest / largest
+    z is one of x's k nearest same-class rows among those in its block of grid
+    cells (fewer in a small or sparse class); u is a seeded uniform in [0, 1). Classes are only grown when smallest / largest
     is below ``threshold``. Returns original and synthetic rows with a
     ``synthetic`` flag.
     """
@@ -465,16 +465,18 @@ def smote(train: DataFrame, ids: Sequence[str], feat: str, label: str, k: int =
     top = max(counts.values())
     need = {c: top - n for c, n in counts.items() if n < top}
     minority = train.where(F.col(label).isin(*need.keys())).select(*ids, feat, label)
-    nb = knn(minority, minority, ids, ids, feat, k, same=[label], exclude_self=True, carry=[feat])
-    nb = nb.select(*ids, F.col(f"nn_{feat}").alias("_z"), "nn_rank")
-    ranked = row_numbers(minority.withColumn("_h", seeded_hash(seed, ids)), [label], ["_h", *ids], "_i")
-    n_c = F.create_map(*[x for c, n in counts.items() for x in (F.lit(c), F.lit(n))])[F.col(label)]
+    nb = knn(minority, minority, ids, ids, feat, k, same=[label], exclude_self=True, carry=[feat], exact=False)
+    nb = nb.select(*ids, F.col(f"nn_{feat}").alias("_z"), "nn_rank").persist()
+    found = nb.groupBy(*ids).agg(F.count(F.lit(1)).alias("_k"))
+    # Base rows are the minority rows with at least one same-class neighbour.
+    bases = minority.join(found, ids).persist()
+    n_bases = {r[label]: r["n"] for r in bases.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    ranked = row_numbers(bases.withColumn("_h", seeded_hash(seed, ids)), [label], ["_h", *ids], "_i")
+    n_c = F.create_map(*[x for c, n in n_bases.items() for x in (F.lit(c), F.lit(n))])[F.col(label)]
     m_c = F.create_map(*[x for c, m in need.items() for x in (F.lit(c), F.lit(m))])[F.col(label)]
     per_row = (F.floor(m_c / n_c) + F.when(F.col("_i") <= m_c % n_c, 1).otherwise(0)).cast("int")
     reps = ranked.withColumn("_reps", per_row).where(F.col("_reps") > 0)
     reps = reps.withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_reps"))))
-    found = nb.groupBy(*ids).agg(F.count(F.lit(1)).alias("_k"))
-    reps = reps.join(found, ids)
     reps = reps.withColumn("_pick", (F.pmod(seeded_hash(seed + 1, [*ids, "_j"]), F.col("_k")) + 1).cast("int"))
     reps = reps.withColumn("_u", seeded_uniform(seed + 2, [*ids, "_j"]))
     joined = reps.join(nb.withColumnRenamed("nn_rank", "_pick"), [*ids, "_pick"])

@@ -1,10 +1,10 @@
 """Exact k-nearest-neighbour search as grid-blocked joins, plus votes.
 
-No pairs are formed across the whole table. Points are bucketed into square
-cells of side ``h`` on two grid dimensions; a query first meets the points of
-its 3×3 block of cells. Any point outside that block is more than ``h`` away
-on a grid dimension, so a query whose k-th distance is at most ``h`` is exact
-after the first round. The remaining queries are joined again with a block
+No pairs are formed across the whole table. Points are bucketed into cubic
+cells of side ``h`` on up to five grid dimensions; a query first meets the
+points of its 3×…×3 block of cells. Any point outside that block is more than
+``h`` away on a grid dimension, so a query whose k-th distance is at most ``h``
+is exact after the first round. The remaining queries are joined again with a block
 wide enough to hold their round-one k-th distance, which is an upper bound of
 the true one, so the second round is exact too. Work per query follows local
 density, not table size.
@@ -27,44 +27,66 @@ def sq_distance(a: Column, b: Column) -> Column:
 
 
 def _cells(df: DataFrame, feat: str, h: float, dims: Sequence[int]) -> DataFrame:
-    return (df.withColumn("_cx", F.floor(F.col(feat)[dims[0]] / h).cast("long"))
-            .withColumn("_cy", F.floor(F.col(feat)[dims[1]] / h).cast("long")))
+    return df.withColumn("_cell", F.array(*[F.floor(F.col(feat)[d] / h).cast("long") for d in dims]))
 
 
-def choose_cell(points: DataFrame, feat: str, k: int, dims: Sequence[int] = (0, 1),
-                per_cell: int = 4) -> float:
-    """Cell side giving about ``per_cell``·k points per cell over the grid's extent."""
-    r = points.agg(F.count(F.lit(1)).alias("n"),
-                   (F.max(F.col(feat)[dims[0]]) - F.min(F.col(feat)[dims[0]])).alias("ex"),
-                   (F.max(F.col(feat)[dims[1]]) - F.min(F.col(feat)[dims[1]])).alias("ey")).first()
-    n, ex, ey = r["n"] or 0, r["ex"] or 0.0, r["ey"] or 0.0
-    extent = max(ex, ey, 1e-9)
-    cells_per_side = max(1.0, math.sqrt(max(n / (per_cell * k), 1.0)))
-    return extent / cells_per_side
+def sampled_kth_distance(queries: DataFrame, points: DataFrame, q_ids: Sequence[str], feat: str, k: int,
+                         sample: int = 64, seed: int = 42, quantile: float = 0.5) -> float:
+    """A quantile of the k-th neighbour distance over a seeded sample of queries.
+
+    The sample is bounded, so comparing it with every point costs one pass
+    over the points.
+    """
+    from tablelab.functions.hashing import seeded_hash
+    qs = (queries.withColumn("_h", seeded_hash(seed, list(q_ids))).orderBy("_h").limit(sample)
+          .select(F.monotonically_increasing_id().alias("_sq"), F.col(feat).alias("_qf")))
+    pairs = points.select(F.col(feat).alias("_pf")).crossJoin(F.broadcast(qs))
+    d = pairs.withColumn("_d", sq_distance(F.col("_qf"), F.col("_pf")))
+    w = Window.partitionBy("_sq").orderBy("_d")
+    kth = d.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == k)
+    v = kth.agg(F.percentile_approx(F.sqrt("_d"), quantile, 1000)).first()[0]
+    return float(v) if v else 1.0
 
 
 def knn(queries: DataFrame, points: DataFrame, q_ids: Sequence[str], p_ids: Sequence[str], feat: str,
         k: int, same: Sequence[str] = (), different: Sequence[str] = (), exclude_self: bool = False,
-        dims: Sequence[int] = (0, 1), h: float | None = None, carry: Sequence[str] = ()) -> DataFrame:
+        dims: Sequence[int] | None = None, h: float | None = None, carry: Sequence[str] = (),
+        exact: bool = True) -> DataFrame:
     """The ``k`` nearest points of every query: query ids, point ids, ``dist``, ``nn_rank``.
 
+    With ``exact=False`` only the first round runs: each query gets the k
+    nearest points of its block of cells (possibly fewer, or none), which is
+    enough where any close same-kind point will do.
+
     ``same`` columns must be equal on both sides (e.g. class), ``different``
     columns must differ (e.g. fold); ``exclude_self`` drops a point whose ids
     equal the query's. ``carry`` columns of the points come along (e.g. label).
+    The grid spans ``dims`` (default: every feature dimension, up to five),
+    with cells as wide as the typical k-th neighbour distance of a sample.
     """
     q_ids, p_ids, same, different, carry = list(q_ids), list(p_ids), list(same), list(different), list(carry)
+    if dims is None:
+        dims = list(range(min(len(points.select(feat).first()[0]), 5)))
     if h is None:
-        h = choose_cell(points, feat, k, dims)
-    P = _cells(points.select(*dict.fromkeys([*p_ids, *same, *different, *carry, feat])), feat, h, dims)
-    P = P.select(*[F.col(c).alias(f"p_{c}") for c in P.columns])
-    Q = _cells(queries.select(*dict.fromkeys([*q_ids, *same, *different, feat])), feat, h, dims)
-    Q = Q.select(*[F.col(c).alias(f"q_{c}") for c in Q.columns])
-
-    def block(qs: DataFrame, radius: Column) -> DataFrame:
-        offs = F.sequence(-radius, radius)
-        ex = (qs.withColumn("_dx", F.explode(offs)).withColumn("_dy", F.explode(offs))
-              .withColumn("_bx", F.col("q__cx") + F.col("_dx")).withColumn("_by", F.col("q__cy") + F.col("_dy")))
-        cond = [ex["_bx"] == P["p__cx"], ex["_by"] == P["p__cy"]]
+        h = max(sampled_kth_distance(queries, points, q_ids, feat, k), 1e-9)
+    width = len(points.select(feat).first()[0])
+    # Coordinates as plain columns keep the distance inside generated code.
+    coords = [F.col(feat)[i].alias(f"_f{i}") for i in range(width)]
+    base_p = points.select(*dict.fromkeys([*p_ids, *same, *different, *carry, feat]), *coords)
+    base_q = queries.select(*dict.fromkeys([*q_ids, *same, *different, feat]), *coords)
+    dist_expr = F.sqrt(sum(((F.col(f"q__f{i}") - F.col(f"p__f{i}")) ** 2 for i in range(width)), F.lit(0.0)))
+
+    def gridded(df: DataFrame, grid_dims: Sequence[int], prefix: str) -> DataFrame:
+        g = _cells(df, feat, h, grid_dims)
+        return g.select(*[F.col(c).alias(f"{prefix}_{c}") for c in g.columns])
+
+    def block(qs: DataFrame, radius: Column, P: DataFrame, dims: Sequence[int]) -> DataFrame:
+        ex = qs
+        for i in range(len(dims)):
+            ex = ex.withColumn(f"_o{i}", F.explode(F.sequence(-radius, radius)))
+        ex = ex.withColumn("_bcell", F.array(*[F.col("q__cell")[i] + F.col(f"_o{i}") for i in range(len(dims))]))
+        ex = ex.drop(*[f"_o{i}" for i in range(len(dims))])
+        cond = [ex["_bcell"] == P["p__cell"]]
         cond += [ex[f"q_{c}"] == P[f"p_{c}"] for c in same]
         j = ex.join(P, cond)
         for c in different:
@@ -74,21 +96,31 @@ def knn(queries: DataFrame, points: DataFrame, q_ids: Sequence[str], p_ids: Sequ
             for a, b in zip(q_ids, p_ids):
                 same_id = same_id & (F.col(f"q_{a}") == F.col(f"p_{b}"))
             j = j.where(~same_id)
-        j = j.withColumn("dist", F.sqrt(sq_distance(F.col(f"q_{feat}"), F.col(f"p_{feat}"))))
+        j = j.withColumn("dist", dist_expr)
+        j = j.select(*[f"q_{c}" for c in q_ids], *[f"p_{c}" for c in dict.fromkeys([*p_ids, *carry])], "dist")
         w = Window.partitionBy(*[f"q_{c}" for c in q_ids]).orderBy("dist", *[f"p_{c}" for c in p_ids])
         return j.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
 
-    first = block(Q.withColumn("_r", F.lit(1).cast("long")), F.col("_r")).persist()
+    P, Q = gridded(base_p, dims, "p"), gridded(base_q, dims, "q")
+    first = block(Q.withColumn("_r", F.lit(1).cast("long")), F.col("_r"), P, dims).persist()
     qkey = [f"q_{c}" for c in q_ids]
+    if not exact:
+        return first.select(*[F.col(f"q_{c}").alias(c) for c in q_ids],
+                            *[F.col(f"p_{c}").alias(f"nn_{c}") for c in p_ids],
+                            *[F.col(f"p_{c}").alias(f"nn_{c}") for c in carry if c not in p_ids], "dist", "nn_rank")
     status = first.groupBy(*qkey).agg(F.count(F.lit(1)).alias("_found"), F.max("dist").alias("_kd"))
     exact = status.where((F.col("_found") >= k) & (F.col("_kd") <= h)).select(*qkey)
-    far = Q.join(exact, qkey, "left_anti").join(status, qkey, "left")
+    # The few queries left over are searched on a two-dimensional grid, whose
+    # block grows with the square of the radius rather than its fifth power.
+    dims2 = list(dims[:2])
+    P2, Q2 = gridded(base_p, dims2, "p"), gridded(base_q, dims2, "q")
+    far = Q2.join(exact, qkey, "left_anti").join(status, qkey, "left")
     # Radius holding the round-one k-th distance; with too few candidates, the whole grid.
-    span = P.agg(F.max(F.greatest(F.abs("p__cx"), F.abs("p__cy"))).alias("_span"))
+    span = P2.agg(F.max(F.array_max(F.transform("p__cell", lambda x: F.abs(x)))).alias("_span"))
     far = far.crossJoin(span).withColumn(
         "_r", F.when(F.col("_found") >= k, F.ceil(F.col("_kd") / h).cast("long"))
-        .otherwise(F.col("_span") + F.greatest(F.abs("q__cx"), F.abs("q__cy")) + 1))
-    second = block(far.drop("_found", "_kd", "_span"), F.col("_r"))
+        .otherwise(F.col("_span") + F.array_max(F.transform("q__cell", lambda x: F.abs(x))) + 1))
+    second = block(far.drop("_found", "_kd", "_span"), F.col("_r"), P2, dims2)
     kept = first.join(exact, qkey, "left_semi").unionByName(second)
     out = kept.select(*[F.col(f"q_{c}").alias(c) for c in q_ids],
                       *[F.col(f"p_{c}").alias(f"nn_{c}") for c in p_ids],

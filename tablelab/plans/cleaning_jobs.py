@@ -32,7 +32,9 @@ def cleaned_observations(spark: SparkSession, data_dir: str, target: str = TARGE
                          obs: DataFrame | None = None) -> tuple[DataFrame, C.CleanerModel]:
     """Deduplicated, per-dataset cleaned observations and the fitted cleaner."""
     obs = obs if obs is not None else observations(spark, data_dir)
-    return C.clean(obs, GROUP_COL, target, keep=("obs_id", "last_active"))
+    cleaned, model = C.clean(obs, GROUP_COL, target, keep=("obs_id", "last_active"))
+    # Later steps count, split and scan the cleaned rows several times.
+    return cleaned.persist(), model
 
 
 def normalized_observations(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
