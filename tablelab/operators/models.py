@@ -151,7 +151,7 @@ def fit_classifier(kind: str, train: DataFrame, label_idx: str = "y", seed: int
         est = RandomForestClassifier(featuresCol="_vec", labelCol=label_idx, impurity="gini",
                                      numTrees=params.get("n_estimators", 100), featureSubsetStrategy="sqrt",
                                      maxDepth=params.get("max_depth", 30), bootstrap=True, subsamplingRate=1.0,
-                                     maxBins=64, seed=seed, maxMemoryInMB=2048, cacheNodeIds=True)
+                                     maxBins=64, seed=seed, cacheNodeIds=True)
     elif kind == "mlp":
         layers = [params["n_features"], *params.get("hidden", (8, 4)), params.get("n_classes", 2)]
         est = MultilayerPerceptronClassifier(featuresCol="_vec", labelCol=label_idx, layers=layers,
