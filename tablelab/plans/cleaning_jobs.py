@@ -156,3 +156,34 @@ def add_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_long(df: DataFrame, cols=NUMERIC) -> DataFrame:
     return to_long(df, [GROUP_COL], cols)
+
+
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "",
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def export_cleaned_csv(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+    """Write each cleaned dataset as one headed CSV file and check that it reads back to the same rows.
+
+    Files go to ``csv/dataset=<id>/`` under a new run folder; the registry copy
+    written beside them points each dataset's ``cleaned_file`` at its folder.
+    """
+    out = run_folder(spark, "export_cleaned_csv")
+    cleaned, _ = cleaned_observations(spark, data_dir, target)
+    cols = cleaned.columns
+    path = os.path.join(out, "csv")
+    # One file per dataset: the rows of a dataset are gathered into one writer task.
+    (cleaned.withColumn("dataset", F.col(GROUP_COL)).repartition("dataset")
+     .write.mode("overwrite").partitionBy("dataset").options(**CSV_OPTIONS).csv(path))
+    back = spark.read.schema(cleaned.schema.add("dataset", "long")).options(**CSV_OPTIONS).csv(path).drop("dataset")
+    missing = cleaned.select(*cols).exceptAll(back.select(*cols)).groupBy(GROUP_COL).agg(F.count(F.lit(1)).alias("_m"))
+    extra = back.select(*cols).exceptAll(cleaned.select(*cols)).groupBy(GROUP_COL).agg(F.count(F.lit(1)).alias("_e"))
+    written = back.groupBy(GROUP_COL).agg(F.count(F.lit(1)).alias("n_rows"))
+    registry = read_table(spark, data_dir, "dataset_registry")
+    (registry.join(written.select(GROUP_COL, F.lit(True).alias("_w")), GROUP_COL, "left")
+     .withColumn("cleaned_file", F.when(F.col("_w"), F.format_string("%s/dataset=%d", F.lit(path), F.col(GROUP_COL)))
+                 .otherwise(F.col("cleaned_file"))).drop("_w")
+     .write.mode("overwrite").parquet(os.path.join(out, "dataset_registry")))
+    ok = F.coalesce(F.col("_m"), F.lit(0)) + F.coalesce(F.col("_e"), F.lit(0)) == 0
+    return (written.join(missing, GROUP_COL, "left").join(extra, GROUP_COL, "left")
+            .select(GROUP_COL, "n_rows", F.lit(len(cols)).cast("long").alias("n_columns"), ok.alias("roundtrip_ok")))
