@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import exact_dedup, quality_rules, sharding, source_mix
+from tablelab.llm import byte_bpe, exact_dedup, quality_rules, sharding, source_mix, token_files
 from tablelab.llm.common import group_key, saved, table, whole
 from tablelab.session import run_folder
 
@@ -24,6 +24,24 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, position and checksum of every document's token ids, read back from the shard files."""
+    folder = run_folder(spark, "tokens")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    token_files.write_tokens(table(spark, data_dir, "documents"), folder, path, end_id=2,
+                             shards=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    read = token_files.read_tokens(token_files.keys(spark, folder), folder)
+    return read.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
+    path = byte_bpe.rank_path()
+    coded = table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode("text", path).alias("ids"))
+    return coded.select("doc_id", byte_bpe.token_count("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(byte_bpe.decode("ids", path), 256).alias("decoded_sha256"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, the sources weighing 5, 2 and 1 in turn."""
     docs = table(spark, data_dir, "documents")
