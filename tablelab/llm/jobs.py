@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import byte_bpe, exact_dedup, quality_rules, sharding, source_mix, token_files
+from tablelab.llm import byte_bpe, exact_dedup, ngram_join, quality_rules, sharding, source_mix, token_files
 from tablelab.llm.common import group_key, saved, table, whole
 from tablelab.session import run_folder
 
@@ -51,6 +51,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("mix_target").alias("target"), (F.col("size") * F.col("mix_copies")).alias("taken"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by the Jaccard similarity of five-word shingles."""
+    return ngram_join.near_groups(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
 def judged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, base verdict and final verdict of every document under risk-controlled cutoffs per language."""
     docs = table(spark, data_dir, "documents")
