@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import byte_bpe, exact_dedup, ngram_join, quality_rules, sharding, source_mix, token_files
-from tablelab.llm.common import group_key, saved, table, whole
+from tablelab.llm import (byte_bpe, exact_dedup, ngram_join, page_text, quality_cnn,
+                          quality_rules, sharding, source_mix, token_files, toxicity)
+from tablelab.llm.common import group_key, labelled_sample, saved, table, whole
 from tablelab.session import run_folder
 
 
@@ -51,6 +52,36 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("mix_target").alias("target"), (F.col("size") * F.col("mix_copies")).alias("taken"))
 
 
+def _rated(docs: DataFrame, labels: DataFrame, label: str, fold: Column, held_out: int, fit, score) -> DataFrame:
+    """Score all documents with a model that never saw the labels of the fold ``held_out``."""
+    sample = labelled_sample(docs, labels.where(fold != held_out), label)
+    model = fit([text for text, _ in sample], [kind for _, kind in sample])
+    rated = docs.select("doc_id", (fold == held_out).alias("held_out"), score("text", model).alias("score"))
+    return rated.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _fold(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def rated_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document by the convolutional network; a third of the labels is held out."""
+    return _rated(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), "quality", _fold(3), 1,
+                  quality_cnn.fit, quality_cnn.score)
+
+
+def rated_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document by the counterfactual classifier; a fifth of the labels is held out."""
+    return _rated(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), "toxic", _fold(5), 0,
+                  toxicity.fit, toxicity.score)
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page by the wrapper of its host."""
+    texts = page_text.extract(table(spark, data_dir, "pages"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by the Jaccard similarity of five-word shingles."""
     return ngram_join.near_groups(table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
