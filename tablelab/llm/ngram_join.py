@@ -42,7 +42,7 @@ CHUNK, PART = 2_000_000, 2_000_000
 COMMON = 256
 ALWAYS = np.uint32(0xFFFFFFFF)
 #: Most shared prefix shingles that a node may ask for, and the cost of comparing two sets by shingle.
-MOST_SHARED, COMPARE = 4, 0.01
+MOST_SHARED, COMPARE = 4, 0.002
 MEMO = 500_000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -234,7 +234,9 @@ def prefixes(nodes: DataFrame) -> DataFrame:
     def option(k: int):
         # Shingles that only this node has come first; they take places but have no postings.
         length = F.greatest(F.lit(0), F.least(m, F.col("n") - least + k - (F.col("n") - m)))
-        met = F.aggregate(F.slice("counts", F.lit(1), length.cast("int")), F.lit(0.0), lambda total, c: total + c)
+        # Partners of the same size meet in fewer places; they are the usual case and set the estimate.
+        usual = F.greatest(F.lit(0), F.least(length, m - F.ceil(F.col("n") * 8 / 9) + k)).cast("int")
+        met = F.aggregate(F.slice("counts", F.lit(1), usual), F.lit(0.0), lambda total, c: total + c)
         return F.struct((met * (1 + COMPARE * F.col("n") / k)).alias("cost"), F.lit(k).alias("need"), length.cast("int").alias("length"))
 
     # A node that needs k common shingles can't ask for more than it has.
