@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,9 @@ from tablelab.llm.common import whole
 TOKENIZER_FILE = "word_bpe_49k.json"
 KEY = ["id", "copy"]
 #: Characters encoded at a time, and words remembered.
-BLOCK_CHARS, MEMO = 2_000_000, 500_000
+BLOCK_CHARS, MEMO = 2_000_000, 1_200_000
+#: Marks that may end a word; none of them is part of a contraction.
+MARKS = ".,;:!?*#$%&|"
 
 
 @lru_cache(2)
@@ -45,16 +48,33 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path), {"": b""}
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """A word's form that the tokenizer treats alike, and the marks at its end, which it always splits off.
+
+    It lower-cases letter by letter, as Python does for the Latin letters here.
+    """
+    if not word or max(word) >= "\u0130":
+        return word, ""
+    stem = word.rstrip(MARKS)
+    if not stem or not stem[-1].isalnum():
+        stem = word
+    return stem.lower(), word[len(stem):]
+
+
 def encode_block(texts: list[str], path: str, kind: str) -> list[bytes]:
     """The ids of each text. The tokenizer never joins across a blank, so it sees each distinct word once."""
     tokenizer, memo = _tokenizer(path)
+    code = "H" if kind == "<u2" else "I"
     words = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list({w for row in words for w in row if w not in memo})
-    if len(memo) + len(new) > MEMO:
+    if len(memo) > MEMO:
         memo.clear()
-        new = list({w for row in words for w in row})
-    for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        memo[word] = np.array(coded.ids, kind).tobytes()
+        memo[""] = b""
+    new = {w: _stem(w) for w in {w for row in words for w in row} if w not in memo}
+    stems = list({part for pair in new.values() for part in pair if part not in memo})
+    for stem, coded in zip(stems, tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
+        memo[stem] = array(code, coded.ids).tobytes()
+    for word, (stem, marks) in new.items():
+        memo[word] = memo[stem] + memo[marks]
     return [b"".join(map(memo.__getitem__, row)) for row in words]
 
 
