@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Most entries of each memo; it starts anew when full.
-MEMO = 400_000
+MEMO = 800_000
 #: Longer pieces are not memoised.
 MEMO_CHARS = 64
 
@@ -161,7 +161,8 @@ def encode(text: str | Column, path: str) -> Column:
         codec = _codec(path)
         return pd.Series([codec.encode(t or "") for t in texts], dtype=object)
 
-    return ids_of(text)
+    # Else the planner may encode once more for every use of the ids.
+    return ids_of.asNondeterministic()(text)
 
 
 def decode(ids: str | Column, path: str) -> Column:
