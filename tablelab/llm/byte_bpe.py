@@ -32,6 +32,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 MEMO = 800_000
 #: Longer pieces are not memoised.
 MEMO_CHARS = 64
+NEVER = 1 << 40
 
 
 def id_bytes(token: int) -> bytes:
@@ -65,27 +66,54 @@ class ByteBPE:
             if len(token) > 1:
                 self.automaton.add_word(token, (len(token) - 1, token))
         self.automaton.make_automaton()
+        self.coded = {token: id_bytes(rank) for token, rank in self.ranks.items()}
         self.shorter = _Memo(self._shorter)
+        self.edges = _Memo(self._edges)
         self.pieces = _Memo(self._piece_ids)
         self.words = _Memo(self._word_ids)
         self.fits = lru_cache(MEMO)(self._fits)
 
-    def merged(self, text: str) -> list[str]:
-        """The tokens of a short text by merging the lowest-ranked pair again and again."""
-        parts, rank_of, never = list(text), self.ranks.get, 1 << 40
-        ranks = [rank_of(a + b, never) for a, b in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) < never:
+    def _edges(self, token: str) -> tuple[list, list]:
+        """What stands at the first and at the last place of a token while its bytes merge.
+
+        Each entry is a part and the rank of the merge that takes it up; the whole token is never taken up.
+        """
+        parts, rank_of = list(token), self.ranks.get
+        first, last = [], []
+        while len(parts) > 1:
+            ranks = [rank_of(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            lowest = min(ranks)
+            if lowest == NEVER:  # merging never makes this token, so it fits nowhere
+                return [("", -1)], [("", -1)]
             at = ranks.index(lowest)
+            if at == 0:
+                first.append((parts[0], lowest))
+            if at == len(ranks) - 1:
+                last.append((parts[-1], lowest))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], never)
-            if at < len(ranks):
-                ranks[at] = rank_of(parts[at] + parts[at + 1], never)
-        return parts
+        return [*first, (token, NEVER)], [*last, (token, NEVER)]
 
     def _fits(self, left: str, right: str) -> bool:
-        return self.merged(left + right) == [left, right]
+        """Whether merging the joined bytes of two tokens gives both back.
+
+        It does unless some merge across the border comes before the merges that take up its two parts;
+        of equal merges the leftmost comes first.
+        """
+        lasts, firsts = self.edges[left][1], self.edges[right][0]
+        i = j = 0
+        while True:
+            (a, a_ends), (b, b_ends) = lasts[i], firsts[j]
+            if a_ends < 0 or b_ends < 0:
+                return False
+            across = self.ranks.get(a + b, NEVER)
+            if across < a_ends and across <= b_ends:
+                return False
+            if a_ends == b_ends == NEVER:
+                return True
+            if a_ends <= b_ends:
+                i += 1
+            else:
+                j += 1
 
     def _shorter(self, token: str) -> str | None:
         """The longest token that is a proper prefix of ``token``."""
@@ -115,7 +143,7 @@ class ByteBPE:
         return out
 
     def _piece_ids(self, piece: str) -> bytes:
-        return b"".join([id_bytes(self.ranks[t]) for t in self.piece_tokens(piece.encode().decode("latin-1"))])
+        return b"".join(map(self.coded.__getitem__, self.piece_tokens(piece.encode().decode("latin-1"))))
 
     def _word_ids(self, word: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split.findall(word)))
