@@ -53,15 +53,20 @@ class QualityNet:
     def parameters(self) -> list[np.ndarray]:
         return [self.filters, self.hidden, self.shift, self.out, self.base]
 
-    def _responses(self, data: np.ndarray) -> np.ndarray:
-        """The highest response of every filter in each half chunk; filters may look past its end."""
+    def _responses(self, data: np.ndarray, across: np.ndarray) -> np.ndarray:
+        """The highest response of every filter in each half chunk.
+
+        ``data`` goes on for ``WIDTH`` - 1 bytes, as filters may look past a half's end, but not where
+        ``across`` says that a text ends.
+        """
         if not self.pairs:
             first, second, third, fourth = self.filters
             self.pairs = [(a[:, None] + b[None]).reshape(1 << 16, FILTERS) for a, b in ((first, second), (third, fourth))]
-        ahead = np.r_[data, np.full(WIDTH - 1, PAD, np.uint8)].astype(np.uint16)
+        ahead = data.astype(np.uint16)
         two = (ahead[:-1] << 8) | ahead[1:]
-        found = self.pairs[0].take(two[:len(data)], 0)
-        found += self.pairs[1].take(two[2:len(data) + 2], 0)
+        found = self.pairs[0].take(two[:-2], 0)
+        found += self.pairs[1].take(two[2:], 0)
+        found[across] = -np.inf
         return found.reshape(-1, HALF, FILTERS).max(1)
 
     def score(self, texts: list[str]) -> np.ndarray:
@@ -70,8 +75,13 @@ class QualityNet:
             return np.full(len(texts), self.fixed)
         rows = [padded(t) for t in texts]
         halves = np.array([len(r) // HALF for r in rows])
-        data = np.concatenate(rows) if rows else np.zeros(0, np.uint8)
-        high = np.concatenate([self._responses(data[i:i + BLOCK]) for i in range(0, len(data), BLOCK)] or [np.zeros((0, FILTERS), np.float32)])
+        if not rows:
+            return np.zeros(0)
+        data = np.concatenate([*rows, np.full(WIDTH - 1, PAD, np.uint8)])
+        across = np.zeros(len(data) - WIDTH + 1, bool)
+        for k in range(1, WIDTH):
+            across[np.cumsum(halves) * HALF - k] = True
+        high = np.concatenate([self._responses(data[i:i + BLOCK + WIDTH - 1], across[i:i + BLOCK]) for i in range(0, len(across), BLOCK)])
         chunks = np.maximum(high[:-1], high[1:])  # each chunk is two neighbouring halves
         last = np.cumsum(halves) - 1
         own = np.ones(len(chunks), bool)
