@@ -1,16 +1,16 @@
 """Gapless row numbers and running totals without single-task windows.
 
-A window ``row_number() OVER (PARTITION BY g ORDER BY k)`` puts each group in
-one task, and a window with no partition puts the whole table in one task.
-That is used only while every group is below a size bound. Beyond it rows are
-range-partitioned on ``(g, k)``, numbered inside each partition, and shifted
-by the row counts of the earlier partitions of the same group; only the
-per-(group, partition) counts pass through a small window.
+A window ``row_number() OVER (PARTITION BY g ORDER BY k)`` puts each group in one task, and a window with
+no partition puts the whole table in one task. Here rows are range-partitioned on ``(g, k)``, numbered
+inside each partition, and shifted by the totals of the earlier partitions of the same group; only the
+per-(group, partition) totals pass through a small window. Groups may have null keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,51 +20,43 @@ from tablelab.session import checkpoint_dir
 _LOW_BITS = (1 << 33) - 1
 
 
-def _parts(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _ranged(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows in order over range partitions: ``_pid`` is the partition, ``_idx`` the place in it.
+
+    Range bounds come from sampling, so the rows are written once; totals and the rows they shift then
+    come from the same partitioning.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [*[F.col(c) for c in group_cols], *order]
+    checkpoint_dir(df.sparkSession)
+    return (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .withColumn("_pid", F.shiftright("_mid", 33))
+            .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).drop("_mid").checkpoint())
 
 
-DEFAULT_MAX_GROUP = 2_000_000
+def _with_totals(ranged: DataFrame, totals: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Join per-(group, partition) totals, nulls being equal."""
+    keys = [*group_cols, "_pid"]
+    named = totals.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)], *[c for c in totals.columns if c not in keys])
+    same = reduce(and_, [ranged[c].eqNullSafe(named[f"_k{i}"]) for i, c in enumerate(keys)])
+    return ranged.join(named, same).drop(*[f"_k{i}" for i in range(len(keys))])
 
 
 def row_numbers(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                name: str = "row_no", partitions: int | None = None,
-                max_group: int = DEFAULT_MAX_GROUP) -> DataFrame:
+                name: str = "row_no", partitions: int | None = None) -> DataFrame:
     """Add a 1-based gapless ``name`` within each group, in ``order_cols`` order.
 
     Rows tied on the order columns get distinct numbers in an arbitrary order.
-    When no group exceeds ``max_group`` rows a plain window is used (each task
-    then holds at most ``max_group`` rows); larger groups are numbered through
-    range partitions with per-partition offsets.
     """
-    group_cols = list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    keys = [F.col(c) for c in group_cols]
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    if sizes.agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0] <= max_group:
-        w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    n = _parts(df, partitions)
-    ranged = (df.repartitionByRange(n, *keys, *order)
-              .sortWithinPartitions(*keys, *order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_mid", 33))
-              .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    # Range bounds come from sampling; write the numbered rows once so the
-    # counts and the rows they offset come from the same partitioning.
-    checkpoint_dir(df.sparkSession)
-    ranged = ranged.checkpoint()
-    stats = ranged.groupBy(*group_cols, "_pid").agg(
-        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    out = ranged.join(stats.select(*group_cols, "_pid", "_first", "_off"),
-                      on=[*group_cols, "_pid"] if group_cols else ["_pid"])
-    out = out.withColumn(name, F.col("_idx") - F.col("_first") + F.col("_off") + 1)
-    return out.drop("_mid", "_pid", "_idx", "_first", "_off")
+    ranged = _ranged(df, group_cols, order, partitions)
+    stats = ranged.groupBy(*group_cols, "_pid").agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    out = _with_totals(ranged, stats, group_cols)
+    return (out.withColumn(name, F.col("_idx") - F.col("_first") + F.col("_off") + 1)
+            .drop("_pid", "_idx", "_first", "_off"))
 
 
 def dense_codes(values: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -76,27 +68,22 @@ def dense_codes(values: DataFrame, group_cols: Sequence[str], value_col: str,
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str | Column], sum_cols: Sequence[str],
-                   descending: bool = False, partitions: int | None = None) -> DataFrame:
-    """Add ``cum_<c>``: the total of ``c`` over all rows up to and including each row.
+                   descending: bool = False, partitions: int | None = None,
+                   group_cols: Sequence[str] = ()) -> DataFrame:
+    """Add ``cum_<c>``: the total of ``c`` over the rows of the group up to and including each row.
 
-    Rows are ordered by ``order_cols`` (descending when asked) across the whole
-    table, with the same range-partition-and-offset scheme as ``row_numbers``.
+    Rows are taken in ``order_cols`` order, descending when asked.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     if descending:
         order = [o.desc() for o in order]
-    n = _parts(df, partitions)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_mid", 33)))
-    checkpoint_dir(df.sparkSession)
-    ranged = ranged.checkpoint()
-    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                                     for c in sum_cols])
-    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(totals, "_pid")
+    ranged = _ranged(df, group_cols, order, partitions)
+    totals = ranged.groupBy(*group_cols, "_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*group_cols, "_pid", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                                  for c in sum_cols])
+    within = Window.partitionBy(*group_cols, "_pid").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    out = _with_totals(ranged, totals, group_cols)
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.sum(c).over(within) + F.col(f"_o_{c}"))
-    return out.drop("_mid", "_pid", *[f"_o_{c}" for c in sum_cols])
+    return out.drop("_pid", "_idx", *[f"_o_{c}" for c in sum_cols])

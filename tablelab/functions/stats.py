@@ -1,28 +1,18 @@
 """Exact quantiles with linear interpolation, computed without one-task groups.
 
-``percentile`` keeps every value of a group in one buffer and
-``percentile_approx`` is not exact. The value of a given rank is selected
-exactly instead:
-
-* groups of at most ``max_group`` values are numbered with a window per group;
-* larger groups first get a 1001-point approximate quantile grid (a mergeable
-  sketch, partially aggregated on the map side); the two grid points around a
-  rank bracket it, the rows below the bracket are counted, and only the rows
-  inside the bracket are numbered. Brackets that are still too large are
-  refined with a new grid over their own rows.
+``percentile`` keeps every value of a group in one buffer and ``percentile_approx`` is not exact. Here the
+rows are first counted per distinct value, which takes repeated values out of the way, and a distributed
+running total of the counts tells which value stands at a rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.session import checkpoint_dir
-
-GRID = 1000
-DEFAULT_MAX_GROUP = 2_000_000
+from tablelab.functions.ranking import running_totals
 
 
 def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
@@ -33,132 +23,28 @@ def to_long(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
     return cast.unpivot(list(keys), list(cols), name_col, value_col)
 
 
-def _window_select(data: DataFrame, keys: list[str], v: str, ranks: DataFrame,
-                   below_col: str | None = None) -> DataFrame:
-    """Number each group's values (after ``below_col`` smaller ones) and pick ranks."""
-    w = Window.partitionBy(*keys, "_r").orderBy(v) if below_col else Window.partitionBy(*keys).orderBy(v)
-    numbered = data.withColumn("_pos", F.row_number().over(w) - 1)
-    if below_col:
-        numbered = numbered.withColumn("_pos", F.col("_pos") + F.col(below_col))
-        return (numbered.where(F.col("_pos") == F.col("_r"))
-                .select(*keys, "_r", F.col(v).alias("_v")))
-    return (numbered.join(ranks.select(*keys, F.col("_r").alias("_pos")), [*keys, "_pos"])
-            .select(*keys, F.col("_pos").alias("_r"), F.col(v).alias("_v")))
-
-
-def _grid_bracket(targets: DataFrame, grid: DataFrame, keys: list[str]) -> DataFrame:
-    """Bracket each target rank between grid points two steps either side."""
-    t = targets.join(grid, keys)
-    rel = (F.col("_r") - F.col("_base")) / F.col("_m")
-    rel_hi = (F.col("_r") - F.col("_base") + 1) / F.col("_m")
-    j_lo = F.floor(rel * GRID) - 2
-    j_hi = F.ceil(rel_hi * GRID) + 2
-    lo = F.when(j_lo <= 0, F.col("_a")).otherwise(F.element_at("_g", (j_lo + 1).cast("int")))
-    hi = F.when(j_hi >= GRID, F.col("_b")).otherwise(F.element_at("_g", (j_hi + 1).cast("int")))
-    cols = list(dict.fromkeys([*keys, "_r", "_n"]))
-    return t.select(*cols, lo.alias("_a"), hi.alias("_b"))
-
-
-def _in_bracket(v: str):
-    return ((F.col("_a").isNull() | (F.col(v) >= F.col("_a")))
-            & (F.col("_b").isNull() | (F.col(v) <= F.col("_b"))))
-
-
-def select_ranks(data: DataFrame, keys: Sequence[str], v: str, ranks: DataFrame,
-                 max_group: int = DEFAULT_MAX_GROUP) -> DataFrame:
-    """Exact value at 0-based rank ``_r`` of non-null ``v`` per key.
-
-    ``ranks`` holds keys, ``_r`` and ``_n`` (the group's value count).
-    Returns keys, ``_r`` and ``_v``.
-    """
-    keys = list(keys)
-    small = ranks.where(F.col("_n") <= max_group)
-    small_data = data.join(small.select(*keys).distinct(), keys, "left_semi")
-    out = _window_select(small_data, keys, v, small)
-    big = ranks.where(F.col("_n") > max_group)
-    if big.isEmpty():
-        return out
-    checkpoint_dir(data.sparkSession)
-    pcts = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
-    big_data = data.join(big.select(*keys).distinct(), keys, "left_semi")
-    grid = big_data.groupBy(*keys).agg(F.percentile_approx(v, pcts, 10 * GRID).alias("_g"),
-                                       F.count(F.lit(1)).alias("_m"))
-    grid = grid.withColumn("_base", F.lit(0)).withColumn("_a", F.lit(None).cast("double")) \
-               .withColumn("_b", F.lit(None).cast("double"))
-    targets = _grid_bracket(big, grid, keys)
-    for _ in range(8):
-        joined = big_data.join(targets, keys)
-        counted = joined.groupBy(*keys, "_r", "_n", "_a", "_b").agg(
-            F.count_if(F.col("_a").isNotNull() & (F.col(v) < F.col("_a"))).alias("_below"),
-            F.count_if(_in_bracket(v)).alias("_within"))
-        ok = (F.col("_below") <= F.col("_r")) & (F.col("_r") < F.col("_below") + F.col("_within"))
-        # A bracket that misses its rank (approximation failure) is widened to the group.
-        counted = counted.select(
-            *keys, "_r", "_n",
-            F.when(ok, F.col("_a")).alias("_a"), F.when(ok, F.col("_b")).alias("_b"),
-            F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
-            F.when(ok, F.col("_within")).otherwise(F.col("_n")).alias("_within")).checkpoint()
-        if counted.where(F.col("_within") > max_group).isEmpty():
-            break
-        wide = counted.where(F.col("_within") > max_group)
-        rows = big_data.join(wide.select(*keys, "_r", "_a", "_b"), keys).where(_in_bracket(v))
-        regrid = rows.groupBy(*keys, "_r").agg(F.percentile_approx(v, pcts, 10 * GRID).alias("_g"))
-        regrid = regrid.join(wide.select(*keys, "_r", "_a", "_b", F.col("_below").alias("_base"),
-                                         F.col("_within").alias("_m")), [*keys, "_r"])
-        refined = _grid_bracket(wide.select(*keys, "_r", "_n"), regrid, [*keys, "_r"])
-        done = counted.where(F.col("_within") <= max_group).select(*keys, "_r", "_n", "_a", "_b")
-        targets = done.unionByName(refined)
-    inside = (big_data.join(counted.select(*keys, "_r", "_a", "_b", "_below"), keys)
-              .where(_in_bracket(v)))
-    return out.unionByName(_window_select(inside, keys, v, counted, below_col="_below"))
-
-
-def _largest_group(data: DataFrame, keys: list[str]) -> int:
-    sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return sizes.agg(F.coalesce(F.max("_n"), F.lit(0))).first()[0]
-
-
 def exact_quantiles(long_df: DataFrame, keys: Sequence[str], value_col: str,
-                    probs: Sequence[float], names: Sequence[str] | None = None,
-                    max_group: int = DEFAULT_MAX_GROUP) -> DataFrame:
+                    probs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
     """Quantiles with linear interpolation at position (n - 1)·q of sorted values.
 
-    Returns keys, ``n`` (non-null count) and one column per probability; groups
-    with no value are absent. When every group holds at most ``max_group``
-    values, one window pass numbers the values of each group; otherwise the
-    bracketed selection of ``select_ranks`` is used.
+    Returns keys, ``n`` (non-null count) and one column per probability; groups with no value are absent
+    and a null key is a group of its own.
     """
     keys = list(keys)
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
-    data = long_df.select(*keys, value_col).where(F.col(value_col).isNotNull())
-    if _largest_group(data, keys) <= max_group:
-        w_all = Window.partitionBy(*keys)
-        w = Window.partitionBy(*keys).orderBy(value_col)
-        numbered = (data.withColumn("_n", F.count(F.lit(1)).over(w_all))
-                    .withColumn("_r", F.row_number().over(w) - 1))
-        needed = F.lit(False)
-        for p in probs:
-            pos = (F.col("_n") - 1) * F.lit(p)
-            needed = needed | (F.col("_r") == F.floor(pos)) | (F.col("_r") == F.ceil(pos))
-        picked = numbered.where(needed).select(*keys, "_n", "_r", F.col(value_col).alias("_v"))
-        per_key = picked.groupBy(*keys).agg(F.max("_n").alias("_n"),
-                                            F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_m"))
-        out = per_key
-    else:
-        counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        rank_cols = []
-        for p in probs:
-            pos = (F.col("_n") - 1) * F.lit(p)
-            rank_cols += [F.floor(pos).cast("long"), F.ceil(pos).cast("long")]
-        ranks = (counts.select(*keys, "_n", F.explode(F.array(*rank_cols)).alias("_r"))
-                 .distinct())
-        picked = select_ranks(data, keys, value_col, ranks, max_group)
-        per_key = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_m"))
-        out = counts.join(per_key, keys)
-    cols = []
-    for p, nm in zip(probs, names):
-        pos = (F.col("_n") - 1) * F.lit(p)
-        lo = F.element_at("_m", F.floor(pos).cast("long"))
-        hi = F.element_at("_m", F.ceil(pos).cast("long"))
-        cols.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(nm))
-    return out.select(*keys, F.col("_n").alias("n"), *cols)
+    counts = (long_df.where(F.col(value_col).isNotNull()).groupBy(*keys, F.col(value_col).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    ranked = running_totals(counts, ["_v"], ["_n"], group_cols=keys)
+    sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    named = sizes.select(*[F.col(k).alias(f"_s{i}") for i, k in enumerate(keys)], "_total")
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same = same & ranked[k].eqNullSafe(named[f"_s{i}"])
+    placed = ranked.join(named, same)
+    # The value at 0-based rank r is the smallest one with more than r values up to it.
+    places = [(F.col("_total") - 1) * F.lit(p) for p in probs]
+    at = [F.min(F.when(F.col("cum__n") > end(pos), F.col("_v"))) for pos in places for end in (F.floor, F.ceil)]
+    found = placed.groupBy(*keys, "_total").agg(*[a.alias(f"_a{i}") for i, a in enumerate(at)])
+    values = [(F.col(f"_a{2 * i}") + (F.col(f"_a{2 * i + 1}") - F.col(f"_a{2 * i}")) * (pos - F.floor(pos))).alias(name)
+              for i, (pos, name) in enumerate(zip(places, names))]
+    return found.select(*keys, F.col("_total").alias("n"), *values)

@@ -112,7 +112,9 @@ def moment_matrices(df: DataFrame, cols: Sequence[str], label: str) -> tuple[np.
 
 
 def solve_least_squares(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
-    return np.linalg.lstsq(xtx, xty, rcond=None)[0]
+    """Solve the normal equations with every column scaled to unit length, which high powers need."""
+    size = np.sqrt(np.where(np.diag(xtx) > 0, np.diag(xtx), 1.0))
+    return np.linalg.lstsq(xtx / np.outer(size, size), xty / size, rcond=None)[0] / size
 
 
 def sse_from_moments(b: np.ndarray, xtx: np.ndarray, xty: np.ndarray, yy: float) -> float:

@@ -70,7 +70,7 @@ def clean_dataset(spark: SparkSession, data_dir: str, target: str = TARGET) -> D
     cleaned.write.mode("overwrite").partitionBy(GROUP_COL).parquet(cleaned_path)
     model.save(os.path.join(out, "cleaner"))
     C.cleaning_report(obs, model).write.mode("overwrite").parquet(os.path.join(out, "report"))
-    done = spark.read.parquet(cleaned_path).select(GROUP_COL).distinct()
+    done = spark.read.schema(cleaned.schema).parquet(cleaned_path).select(GROUP_COL).distinct()
     registry = read_table(spark, data_dir, "dataset_registry")
     marked = (registry.join(done.withColumn("_done", F.lit(True)), GROUP_COL, "left")
               .withColumn("status", F.when(F.col("_done"), F.lit("processed")).otherwise(F.col("status")))
@@ -81,7 +81,7 @@ def clean_dataset(spark: SparkSession, data_dir: str, target: str = TARGET) -> D
     marked.write.mode("overwrite").parquet(os.path.join(out, "dataset_registry"))
     _log_rows(spark, data_dir, done, "Data Cleaning", '{"target": "%s"}' % target) \
         .write.mode("overwrite").parquet(os.path.join(out, "prep_log_new"))
-    written = spark.read.parquet(cleaned_path)
+    written = spark.read.schema(cleaned.schema).parquet(cleaned_path)
     return written.select(*obs.columns)
 
 
@@ -91,7 +91,7 @@ def normalize_dataset(spark: SparkSession, data_dir: str, target: str = TARGET)
     norm = normalized_observations(spark, data_dir, target)
     path = os.path.join(out, "normalized")
     norm.write.mode("overwrite").partitionBy(GROUP_COL).parquet(path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(norm.schema).parquet(path)
     scaled = [c for c in [*NUMERIC, *ENCODED] if c != target]
     _log_rows(spark, data_dir, written.select(GROUP_COL).distinct(), "Normalization",
               '{"scaled_columns": [%s]}' % ", ".join(f'"{c}"' for c in scaled)) \

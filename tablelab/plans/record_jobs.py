@@ -63,7 +63,7 @@ def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = R.metric_upsert(_t(spark, data_dir, "run_results"))
+    current = R.metric_upsert(_t(spark, data_dir, "run_results"), nan_as_null=False)
     return R.latest_runs(_t(spark, data_dir, "dataset_registry"), _t(spark, data_dir, "model_runs"), current)
 
 
@@ -91,7 +91,7 @@ def chart_history(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     out = kept.select("chart_id", "dataset_id", "graph_type", "x_column", "y_column", "saved_at", "rank")
     path = os.path.join(run_folder(spark, "chart_history"), "chart_saves")
     out.write.mode("overwrite").partitionBy("dataset_id").parquet(path)
-    return spark.read.parquet(path).select(*out.columns)
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 def dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,13 @@ def _rows(n=500, groups=3, seed=7):
             for _ in range(n)]
 
 
-def test_row_numbers_both_paths_are_gapless(spark):
-    df = spark.createDataFrame([(g, i) for i, (g, _) in enumerate(_rows())], "g long, k long")
-    for max_group in (1, 10_000):
-        got = row_numbers(df, ["g"], ["k"], "rn", partitions=4, max_group=max_group).toPandas()
-        for _, part in got.groupby("g"):
-            part = part.sort_values("k")
-            assert list(part["rn"]) == list(range(1, len(part) + 1))
+def test_row_numbers_are_gapless_with_null_groups(spark):
+    df = spark.createDataFrame([(g or None, i) for i, (g, _) in enumerate(_rows())], "g long, k long")
+    got = row_numbers(df, ["g"], ["k"], "rn", partitions=4).toPandas()
+    assert len(got) == 500
+    for _, part in got.groupby("g", dropna=False):
+        part = part.sort_values("k")
+        assert list(part["rn"]) == list(range(1, len(part) + 1))
 
 
 def test_dense_codes_range_path_keeps_every_value(spark):
@@ -42,17 +42,16 @@ def test_running_totals_match_cumsum(spark):
     assert np.allclose(got["cum_x"], np.cumsum([float(i % 7) for i in range(300)]))
 
 
-def test_exact_quantiles_match_numpy_on_both_paths(spark):
-    rows = _rows(800)
+def test_exact_quantiles_match_numpy(spark):
+    """One group has a null key and one holds a single value over and over."""
+    rows = [(g or None, v) for g, v in _rows(800)] + [(9, 4.0)] * 300
     df = spark.createDataFrame(rows, "g long, v double")
-    for max_group in (50, 10_000):
-        got = exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["a", "b", "c"], max_group=max_group)
-        got = {r["g"]: r for r in got.collect()}
-        for g in range(3):
-            vals = np.array([v for gg, v in rows if gg == g and v is not None])
-            want = np.quantile(vals, [0.25, 0.5, 0.75])
-            assert got[g]["n"] == len(vals)
-            assert np.allclose([got[g]["a"], got[g]["b"], got[g]["c"]], want)
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["a", "b", "c"]).collect()}
+    assert set(got) == {None, 1, 2, 9}
+    for g, r in got.items():
+        vals = np.array([v for gg, v in rows if gg == g and v is not None])
+        assert r["n"] == len(vals)
+        assert np.allclose([r["a"], r["b"], r["c"]], np.quantile(vals, [0.25, 0.5, 0.75]))
 
 
 def test_exact_quantiles_skip_all_null_groups(spark):
