@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Most entries of each memo; it starts anew when full.
-MEMO = 800_000
+MEMO = 300_000
 #: Longer pieces are not memoised.
 MEMO_CHARS = 64
 NEVER = 1 << 40
