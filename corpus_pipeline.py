@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelab.llm import byte_bpe, exact_dedup, ngram_join, quality_rules, source_mix
 from tablelab.llm.common import saved, table
@@ -39,10 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_bytes(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The byte-level BPE ids of every document, their count and the text that they decode to."""
-    path = byte_bpe.rank_path()
-    coded = docs.select("doc_id", "lang", "source", byte_bpe.encode("text", path).alias("ids"))
-    return coded.select("*", byte_bpe.token_count("ids").alias("n_tokens"),
-                        byte_bpe.decode("ids", path).cast("string").alias("decoded"))
+    coded = byte_bpe.round_trip(docs, ["doc_id", "lang", "source"], byte_bpe.rank_path())
+    return coded.select("doc_id", "lang", "source", "ids", byte_bpe.token_count("ids").alias("n_tokens"),
+                        F.col("decoded").cast("string").alias("decoded"))
 
 
 STAGES = [

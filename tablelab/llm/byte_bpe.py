@@ -17,13 +17,18 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tablelab.llm.common import whole
 
 #: The pattern that splits a text before encoding; it belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,6 +37,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 MEMO = 300_000
 #: Longer pieces are not memoised.
 MEMO_CHARS = 64
+#: Rows handed on at a time.
+ROWS = 200
 NEVER = 1 << 40
 
 
@@ -204,5 +211,26 @@ def decode(ids: str | Column, path: str) -> Column:
     return bytes_of(ids)
 
 
+def round_trip(docs: DataFrame, keep: list[str], path: str, text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` with the ``ids`` of each whole text and the bytes that they decode to (``decoded``).
+
+    One Python worker does both, and hands on a few rows at a time.
+    """
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(path)
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(first, ROWS)
+                ids = [codec.encode(text.as_py()) for text in rows[len(keep)]]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns[:len(keep)], pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary())],
+                    [*keep, "ids", "decoded"])
+
+    kept = docs.select(*keep, whole(text_col).alias("_text"))
+    schema = T.StructType([*kept.schema.fields[:-1], T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.BinaryType())])
+    return kept.mapInArrow(code, schema)
+
+
 def token_count(ids: str | Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")

@@ -37,10 +37,9 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
-    path = byte_bpe.rank_path()
-    coded = table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode("text", path).alias("ids"))
+    coded = byte_bpe.round_trip(table(spark, data_dir, "documents"), ["doc_id"], byte_bpe.rank_path())
     return coded.select("doc_id", byte_bpe.token_count("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(byte_bpe.decode("ids", path), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
