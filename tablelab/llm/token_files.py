@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,47 +33,70 @@ from tablelab.llm.common import whole
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 KEY = ["id", "copy"]
-#: Characters encoded at a time, and words remembered.
-BLOCK_CHARS, MEMO = 2_000_000, 1_200_000
+#: Characters encoded at a time, words remembered, and words handed to the tokenizer as one string.
+BLOCK_CHARS, MEMO, JOINED = 2_000_000, 1_200_000, 64
 #: Marks that may end a word; none of them is part of a contraction.
 MARKS = ".,;:!?*#$%&|"
+#: Letters before this one stay single letters when the tokenizer normalises them.
+SIMPLE = "\u0130"
 
 
 @lru_cache(2)
 def _tokenizer(path: str):
+    """The tokenizer, which of its ids end a word, and a memo of encoded words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {"": b""}
+    tokenizer = Tokenizer.from_file(path)
+    ends = np.zeros(tokenizer.get_vocab_size(with_added_tokens=True), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    return tokenizer, ends, {"": b""}
 
 
-def _stem(word: str) -> tuple[str, str]:
-    """A word's form that the tokenizer treats alike, and the marks at its end, which it always splits off.
+def _folded(text: str) -> str:
+    """The text in lower case where the tokenizer surely does the same, so that fewer words differ.
 
-    It lower-cases letter by letter, as Python does for the Latin letters here.
+    Letters beyond Latin-1 are left to the tokenizer, and so are its special tokens, which it knows in
+    lower case only.
     """
-    if not word or max(word) >= "\u0130":
-        return word, ""
+    if not text.isascii():
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+    return text if "<|" in text else text.lower()
+
+
+def _stem(word: str) -> str:
+    """The word without the marks at its end, which the tokenizer always splits off after a letter or digit."""
     stem = word.rstrip(MARKS)
-    if not stem or not stem[-1].isalnum():
-        stem = word
-    return stem.lower(), word[len(stem):]
+    return stem if stem and stem[-1].isalnum() and stem[-1] < SIMPLE else word
 
 
 def encode_block(texts: list[str], path: str, kind: str) -> list[bytes]:
     """The ids of each text. The tokenizer never joins across a blank, so it sees each distinct word once."""
-    tokenizer, memo = _tokenizer(path)
-    code = "H" if kind == "<u2" else "I"
-    words = [t.replace("\n", " ").split(" ") for t in texts]
+    tokenizer, ends, memo = _tokenizer(path)
+    words = [_folded(t).replace("\n", " ").split(" ") for t in texts]
     if len(memo) > MEMO:
         memo.clear()
         memo[""] = b""
-    new = {w: _stem(w) for w in {w for row in words for w in row} if w not in memo}
-    stems = list({part for pair in new.values() for part in pair if part not in memo})
-    for stem, coded in zip(stems, tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
-        memo[stem] = array(code, coded.ids).tobytes()
-    for word, (stem, marks) in new.items():
-        memo[word] = memo[stem] + memo[marks]
+    new = {w: _stem(w) for w in set().union(*words) if w not in memo}
+    parts = {p for w, stem in new.items() for p in (stem, w[len(stem):]) if p not in memo}
+    # Words of letters alone are encoded many at a time, and told apart by the ids that end a word.
+    plain = [p for p in parts if p.isalpha() and max(p) < SIMPLE]
+    groups = [plain[i:i + JOINED] for i in range(0, len(plain), JOINED)]
+    groups += [[p] for p in parts.difference(plain)]
+    for group, coded in zip(groups, tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+        ids = np.array(coded.ids, kind)
+        if len(group) == 1:
+            memo[group[0]] = ids.tobytes()
+        else:
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(group, ((np.flatnonzero(ends[ids]) + 1) * ids.itemsize).tolist(), strict=True):
+                memo[word], start = raw[start:end], end
+    for word, stem in new.items():
+        if word not in memo:
+            memo[word] = memo[stem] + memo[word[len(stem):]]
     return [b"".join(map(memo.__getitem__, row)) for row in words]
 
 

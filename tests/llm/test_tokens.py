@@ -37,6 +37,21 @@ def test_columns_round_trip(spark):
         assert bytes(r["back"]) == (r["text"] or "").encode()
 
 
+# Made-up pieces that the tokenizer treats in its own way: special tokens, unusual letters, marks and blanks.
+PIECES = ["<|endoftext|>", "<|ENDOFTEXT|>", "\u0130", "e\u0301", "\u0301", "The", "don't", "'S", "\u00bd", "\u03a3", "\ufb01",
+          " ", "\n", "\t", "\x1c", "\u3000", ".", "!!", "#", "|", "_", "</w>"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.sampled_from(PIECES), st.text(st.characters(exclude_categories=["Cs"]), max_size=5)), max_size=8)
+                .map("".join), max_size=4))
+def test_words_encode_as_in_whole_texts(texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    library = token_files._tokenizer(path)[0]
+    coded = [np.frombuffer(ids, "<u4").tolist() for ids in token_files.encode_block(texts, path, "<u4")]
+    assert coded == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("rows", [documents(), []])
 def test_token_files_read_back(spark, tmp_path, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
