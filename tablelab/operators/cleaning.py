@@ -282,10 +282,19 @@ def fit_cleaner(df: DataFrame, group_col: str | None = "dataset_id", target: str
 
 
 def clean(df: DataFrame, group_col: str | None = "dataset_id", target: str | None = None,
-          keep: Sequence[str] = ("obs_id",), k: float = 1.5) -> tuple[DataFrame, CleanerModel]:
-    """Deduplicate, then apply a cleaner fitted on the deduplicated rows."""
-    model = fit_cleaner(df, group_col, target, keep, k)
-    return model.transform(drop_duplicates(df)), model
+          keep: Sequence[str] = ("obs_id",), k: float = 1.5,
+          columns: Sequence[str] | None = None) -> tuple[DataFrame, CleanerModel]:
+    """Deduplicate, then apply a cleaner fitted on the deduplicated rows.
+
+    Copies are rows that agree in every column of ``df``. With ``columns``, only those columns are
+    cleaned; they are returned with the group, target and kept columns.
+    """
+    rows = drop_duplicates(df)
+    if columns is not None:
+        wanted = {*columns, *keep, group_col, target}
+        rows = rows.select(*[c for c in df.columns if c in wanted])
+    model = fit_cleaner(rows, group_col, target, keep, k, deduplicate=False)
+    return model.transform(rows), model
 
 
 def cleaning_report(df: DataFrame, model: CleanerModel) -> DataFrame:

@@ -7,6 +7,7 @@ the target column is left untouched.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +30,20 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_observations(spark: SparkSession, data_dir: str, target: str = TARGET,
-                         obs: DataFrame | None = None) -> tuple[DataFrame, C.CleanerModel]:
-    """Deduplicated, per-dataset cleaned observations and the fitted cleaner."""
+                         obs: DataFrame | None = None,
+                         columns: Sequence[str] | None = None) -> tuple[DataFrame, C.CleanerModel]:
+    """Deduplicated, per-dataset cleaned observations (all or some columns) and the fitted cleaner."""
     obs = obs if obs is not None else observations(spark, data_dir)
-    cleaned, model = C.clean(obs, GROUP_COL, target, keep=("obs_id", "last_active"))
+    cleaned, model = C.clean(obs, GROUP_COL, target, keep=("obs_id", "last_active"), columns=columns)
     # Later steps count, split and scan the cleaned rows several times.
     return cleaned.persist(), model
 
 
-def normalized_observations(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
-    """Cleaned observations with numeric and encoded columns standardized per dataset."""
-    cleaned, _ = cleaned_observations(spark, data_dir, target)
-    cols = [c for c in [*NUMERIC, *ENCODED] if c != target]
+def normalized_observations(spark: SparkSession, data_dir: str, target: str = TARGET,
+                            columns: Sequence[str] | None = None) -> DataFrame:
+    """Cleaned observations (all or some columns) with numeric and encoded columns standardized per dataset."""
+    cleaned, _ = cleaned_observations(spark, data_dir, target, columns=columns)
+    cols = [c for c in [*NUMERIC, *ENCODED] if c != target and c in cleaned.columns]
     return C.standardize(cleaned, cols, GROUP_COL)
 
 
@@ -55,6 +58,11 @@ def _log_rows(spark: SparkSession, data_dir: str, dataset_ids: DataFrame, action
                     F.localtimestamp().alias("logged_at")))
 
 
+def _by_dataset(rows: DataFrame) -> DataFrame:
+    """Gather each dataset's rows before a partitioned write, so that it gets few files; large ones are split."""
+    return rows.hint("rebalance", F.col(GROUP_COL))
+
+
 def clean_dataset(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """Clean every dataset and record the run.
 
@@ -67,7 +75,7 @@ def clean_dataset(spark: SparkSession, data_dir: str, target: str = TARGET) -> D
     obs = observations(spark, data_dir)
     cleaned, model = cleaned_observations(spark, data_dir, target, obs)
     cleaned_path = os.path.join(out, "cleaned")
-    cleaned.write.mode("overwrite").partitionBy(GROUP_COL).parquet(cleaned_path)
+    _by_dataset(cleaned).write.mode("overwrite").partitionBy(GROUP_COL).parquet(cleaned_path)
     model.save(os.path.join(out, "cleaner"))
     C.cleaning_report(obs, model).write.mode("overwrite").parquet(os.path.join(out, "report"))
     done = spark.read.schema(cleaned.schema).parquet(cleaned_path).select(GROUP_COL).distinct()
@@ -90,7 +98,7 @@ def normalize_dataset(spark: SparkSession, data_dir: str, target: str = TARGET)
     out = run_folder(spark, "normalize_dataset")
     norm = normalized_observations(spark, data_dir, target)
     path = os.path.join(out, "normalized")
-    norm.write.mode("overwrite").partitionBy(GROUP_COL).parquet(path)
+    _by_dataset(norm).write.mode("overwrite").partitionBy(GROUP_COL).parquet(path)
     written = spark.read.schema(norm.schema).parquet(path)
     scaled = [c for c in [*NUMERIC, *ENCODED] if c != target]
     _log_rows(spark, data_dir, written.select(GROUP_COL).distinct(), "Normalization",

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import logging
 import os
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
+from pyspark.errors import IllegalArgumentException
+from pyspark.ml.classification import (DecisionTreeClassificationModel, LinearSVCModel, LogisticRegressionModel,
+                                       MultilayerPerceptronClassificationModel, RandomForestClassificationModel)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from tablelab.operators.profile import feature_ranges
 from tablelab.plans.cleaning_jobs import cleaned_observations
 from tablelab.session import run_folder
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["age", "income", "tenure_months", "is_member", "plan", "city"]
 NB_FEATURES = ["age", "income", "tenure_months", "is_member", "plan"]
 KEYS = ["obs_id", "dataset_id"]
@@ -28,19 +33,22 @@ POSITIVE = "yes"
 
 # ---------------------------------------------------------------- shared preparation
 
-def labelled_rows(spark: SparkSession, data_dir: str, target: str = TARGET) -> tuple[DataFrame, CleanerModel]:
-    cleaned, cleaner = cleaned_observations(spark, data_dir, target)
-    return cleaned.where(F.col(target).isNotNull()), cleaner
+def labelled_rows(spark: SparkSession, data_dir: str, features=NB_FEATURES, target: str = TARGET) -> DataFrame:
+    """Cleaned rows with a known target; only the features are cleaned."""
+    cleaned, _ = cleaned_observations(spark, data_dir, target, columns=features)
+    return cleaned.where(F.col(target).isNotNull())
 
 
 def prepared_split(spark: SparkSession, data_dir: str, features=FEATURES, target: str = TARGET,
-                   drop_null_features: bool = False, seed: int = 42):
+                   drop_null_features: bool = False, seed: int = 42,
+                   cleaned: tuple[DataFrame, CleanerModel] | None = None):
     """Cleaned labelled rows, split by seeded hash, standardized with training statistics.
 
     Returns the split rows (``features`` array, ``label``, ``y`` 0/1, ``is_train``),
-    the scaler and the cleaner.
+    the scaler and the cleaner. ``cleaned`` is the result of an earlier cleaning of these features.
     """
-    rows, cleaner = labelled_rows(spark, data_dir, target)
+    rows, cleaner = cleaned or cleaned_observations(spark, data_dir, target, columns=features)
+    rows = rows.where(F.col(target).isNotNull())
     if drop_null_features:
         for c in features:
             rows = rows.where(F.col(c).isNotNull())
@@ -80,6 +88,11 @@ def _fit_and_score(spark: SparkSession, data_dir: str, kind: str, balance: bool,
 
 # ---------------------------------------------------------------- pipeline persistence
 
+MODEL_KINDS = {"logistic_regression": LogisticRegressionModel, "decision_tree": DecisionTreeClassificationModel,
+               "random_forest": RandomForestClassificationModel, "mlp": MultilayerPerceptronClassificationModel,
+               "linear_svc": LinearSVCModel}
+
+
 class TrainedPipeline:
     """Cleaner, scaler and classifier saved together for scoring raw rows."""
 
@@ -100,9 +113,7 @@ class TrainedPipeline:
     def load(spark: SparkSession, path: str) -> "TrainedPipeline":
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
         cleaner = CleanerModel.load(spark, os.path.join(path, "cleaner"))
-        loader = {"logistic_regression": LogisticRegressionModel,
-                  "decision_tree": DecisionTreeClassificationModel}[meta["kind"]]
-        model = loader.load(os.path.join(path, "model"))
+        model = MODEL_KINDS[meta["kind"]].load(os.path.join(path, "model"))
         scaler = {k: tuple(v) for k, v in meta["scaler"].items()}
         return TrainedPipeline(cleaner, scaler, model, meta["features"], meta["kind"])
 
@@ -122,17 +133,18 @@ class TrainedPipeline:
 
 
 def train_pipeline(spark: SparkSession, data_dir: str, kind: str = "logistic_regression"):
-    data, scaler, cleaner = prepared_split(spark, data_dir)
+    """A fitted pipeline, its split rows and the cleaned rows behind them."""
+    cleaned = cleaned_observations(spark, data_dir, columns=FEATURES)
+    data, scaler, cleaner = prepared_split(spark, data_dir, cleaned=cleaned)
     train = balanced_training(data.where("is_train"))
     model = M.fit_classifier(kind, M.to_vectors(train))
-    return TrainedPipeline(cleaner, scaler, model, FEATURES, kind), data
+    return TrainedPipeline(cleaner, scaler, model, FEATURES, kind), data, cleaned[0]
 
 
 def train_classifier_run(spark: SparkSession, data_dir: str, model: str = "logistic_regression") -> DataFrame:
     """Whole run: clean, split, balance, scale, fit, evaluate; save the pipeline and record the run."""
     out = run_folder(spark, "train_classifier_run")
-    pipe, data = train_pipeline(spark, data_dir, model)
-    cleaned, _ = cleaned_observations(spark, data_dir)
+    pipe, data, cleaned = train_pipeline(spark, data_dir, model)
     pipe.save(os.path.join(out, "pipeline"), feature_ranges(cleaned, FEATURES))
     metrics = _evaluate(pipe.model, data.where(~F.col("is_train")))
     metrics.write.mode("overwrite").parquet(os.path.join(out, "metrics"))
@@ -156,8 +168,7 @@ def train_classifier_run(spark: SparkSession, data_dir: str, model: str = "logis
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted pipeline with feature names and ranges, load it, and score the rows."""
     out = run_folder(spark, "save_and_reload_model")
-    pipe, _ = train_pipeline(spark, data_dir)
-    cleaned, _ = cleaned_observations(spark, data_dir)
+    pipe, _, cleaned = train_pipeline(spark, data_dir)
     pipe.save(os.path.join(out, "pipeline"), feature_ranges(cleaned, FEATURES))
     loaded = TrainedPipeline.load(spark, os.path.join(out, "pipeline"))
     obs = spark.read.parquet(os.path.join(data_dir, "observations.parquet"))
@@ -170,7 +181,7 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every raw observation with the saved pipeline; write scores and their metrics."""
     out = run_folder(spark, "score_batch")
-    pipe, _ = train_pipeline(spark, data_dir)
+    pipe, _, _ = train_pipeline(spark, data_dir)
     pipe.save(os.path.join(out, "pipeline"))
     loaded = TrainedPipeline.load(spark, os.path.join(out, "pipeline"))
     obs = spark.read.parquet(os.path.join(data_dir, "observations.parquet"))
@@ -185,7 +196,7 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved pipeline to rows matched by column name."""
-    pipe, _ = train_pipeline(spark, data_dir)
+    pipe, _, _ = train_pipeline(spark, data_dir)
     obs = spark.read.parquet(os.path.join(data_dir, "observations.parquet"))
     shuffled = obs.select(*reversed(obs.columns))
     return pipe.predict(shuffled).select(*KEYS, "predicted")
@@ -209,7 +220,7 @@ def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of L2 (C = 1) logistic regression on all labelled rows, standardized."""
-    rows, _ = labelled_rows(spark, data_dir)
+    rows = labelled_rows(spark, data_dir)
     scaler = M.fit_scaler(rows, NB_FEATURES)
     scaled = M.apply_scaler(rows, scaler).select(M.features_array(NB_FEATURES, fill=0.0).alias("features"),
                                                  (F.col(TARGET) == POSITIVE).cast("double").alias("y"))
@@ -220,7 +231,7 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS of monthly spend on cleaned, unscaled features, with the in-sample MSE."""
-    cleaned, _ = cleaned_observations(spark, data_dir, target="monthly_spend")
+    cleaned, _ = cleaned_observations(spark, data_dir, target="monthly_spend", columns=NB_FEATURES)
     rows = cleaned.where(F.col("monthly_spend").isNotNull())
     for c in NB_FEATURES:
         rows = rows.where(F.col(c).isNotNull())
@@ -231,8 +242,8 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polynomial_regression(spark: SparkSession, data_dir: str, max_degree: int = 10) -> DataFrame:
     """Degrees 1..max: train MSE, test MSE and test R² from two moment passes; best R² selected."""
-    cleaned, _ = cleaned_observations(spark, data_dir, target="monthly_spend")
     cols = ["age", "tenure_months"]
+    cleaned, _ = cleaned_observations(spark, data_dir, target="monthly_spend", columns=cols)
     rows = cleaned.where(F.col("monthly_spend").isNotNull() & F.col("age").isNotNull()
                          & F.col("tenure_months").isNotNull())
     split = M.exact_split(rows.select(*KEYS, *cols, "monthly_spend"), KEYS).persist()
@@ -284,7 +295,9 @@ def svm_kernels(spark: SparkSession, data_dir: str, landmarks: int = 200) -> Dat
                          F.avg(F.when(F.col("y") == 1, (F.col("prediction") == 1).cast("double"))).alias("r1"),
                          F.avg(F.when(F.col("y") == 0, (F.col("prediction") == 0).cast("double"))).alias("r0")).first()
             results.append((kernel, float(r["acc"]), float(((r["r1"] or 0.0) + (r["r0"] or 0.0)) / 2)))
-        except Exception:  # a kernel whose fit fails scores 0, as the selection rule requires
+        except (np.linalg.LinAlgError, ValueError, IllegalArgumentException) as error:
+            # A kernel that can't be fitted scores 0, so another one is selected.
+            log.warning("no classifier for the %s kernel: %s", kernel, error)
             results.append((kernel, 0.0, 0.0))
     train.unpersist()
     best = max(range(len(results)), key=lambda i: (results[i][1], -i))
@@ -296,7 +309,7 @@ def svm_kernels(spark: SparkSession, data_dir: str, landmarks: int = 200) -> Dat
 
 def nb_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned labelled rows with NB features standardized over these rows."""
-    rows, _ = labelled_rows(spark, data_dir)
+    rows = labelled_rows(spark, data_dir)
     rows = rows.select(*KEYS, *NB_FEATURES, F.col(TARGET).alias("label"))
     return M.apply_scaler(rows, M.fit_scaler(rows, NB_FEATURES)).fillna(0.0, subset=NB_FEATURES)
 
@@ -432,7 +445,7 @@ def text_nb(spark: SparkSession, data_dir: str, alpha: float = 1e-9) -> DataFram
 # ---------------------------------------------------------------- regression network
 
 def mlp_regressor(spark: SparkSession, data_dir: str, max_iter: int = 1000) -> DataFrame:
-    cleaned, _ = cleaned_observations(spark, data_dir, target="monthly_spend")
+    cleaned, _ = cleaned_observations(spark, data_dir, target="monthly_spend", columns=NB_FEATURES)
     rows = cleaned.where(F.col("monthly_spend").isNotNull())
     split = M.exact_split(rows.select(*KEYS, *NB_FEATURES, "monthly_spend"), KEYS).persist()
     cols = [*NB_FEATURES, "monthly_spend"]
