@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tablelab.functions.hashing import seeded_hash, seeded_uniform
-from tablelab.operators.neighbors import knn, sq_distance
+from tablelab.operators.neighbors import neighbour_values, reference_rows, reference_sample, sq_distance
 
 
 # ---------------------------------------------------------------- features
@@ -277,14 +277,44 @@ def _mlp_grad(w: list[np.ndarray], x: np.ndarray, y: np.ndarray):
     return float((err ** 2).sum()), grads
 
 
+def minimise(value_and_slope, start: np.ndarray, max_iter: int, tol: float = 1e-3, memory: int = 10) -> np.ndarray:
+    """L-BFGS with step halving; stops when ten steps together gain less than the share ``tol``."""
+    at, (value, slope) = start, value_and_slope(start)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []
+    values = [value]
+    for _ in range(max_iter):
+        way, used = -slope, []
+        for s, y in reversed(moves):
+            used.append(s @ way / (s @ y))
+            way = way - used[-1] * y
+        if moves:
+            s, y = moves[-1]
+            way = way * (s @ y) / (y @ y)
+        for (s, y), a in zip(moves, reversed(used)):
+            way = way + (a - y @ way / (s @ y)) * s
+        step = 1.0 if moves else min(1.0, 1 / (np.abs(slope).sum() + 1e-12))
+        while step > 1e-8:
+            new_value, new_slope = value_and_slope(at + step * way)
+            if new_value <= value + 1e-4 * step * (slope @ way):
+                break
+            step /= 2
+        else:
+            break
+        if step * way @ (new_slope - slope) > 1e-12:
+            moves = [*moves[1 - memory:], (step * way, new_slope - slope)]
+        at, value, slope = at + step * way, new_value, new_slope
+        values.append(value)
+        if len(values) > 10 and values[-11] - value < tol * abs(value):
+            break
+    return at
+
+
 def fit_mlp_regressor(train: DataFrame, feat: str, label: str, hidden=(8, 4), max_iter: int = 1000,
-                      seed: int = 42, alpha: float = 1e-4, lr: float = 1e-2, tol: float = 1e-6,
-                      patience: int = 10) -> list[np.ndarray]:
-    """ReLU network with squared loss, full-batch Adam; gradients are summed per partition.
+                      seed: int = 42, alpha: float = 1e-4) -> list[np.ndarray]:
+    """ReLU network with squared loss, fitted by L-BFGS on all rows.
 
-    Each iteration is one Spark job whose tasks return gradient sums of their
-    rows; only the weights live on the driver. Training stops after
-    ``patience`` iterations without a ``tol`` improvement, or at ``max_iter``.
+    Each step is one Spark job whose tasks return the loss and gradient sums of their rows; only the
+    weights live on the driver.
     """
     spark = train.sparkSession
     rng = np.random.default_rng(seed)
@@ -295,48 +325,29 @@ def fit_mlp_regressor(train: DataFrame, feat: str, label: str, hidden=(8, 4), ma
         w += [rng.uniform(-bound, bound, (a, b)), rng.uniform(-bound, bound, b)]
     data = train.select(F.col(feat).alias("x"), F.col(label).cast("double").alias("y")).persist()
     n = data.count()
-    m = [np.zeros_like(p) for p in w]
-    v = [np.zeros_like(p) for p in w]
-    best, stall = np.inf, 0
-    shapes = [p.shape for p in w]
-    for it in range(1, max_iter + 1):
-        bc = spark.sparkContext.broadcast(w)
-
-        def grads(batches, bc=bc):
-            ws = bc.value
-            tot_loss, tot = 0.0, [np.zeros_like(p) for p in ws]
+    ends = np.cumsum([p.size for p in w])[:-1]
+    decay = np.concatenate([np.full(p.size, alpha if i % 2 == 0 else 0.0) for i, p in enumerate(w)])
+
+    def layers(flat: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(p.shape) for part, p in zip(np.split(flat, ends), w)]
+
+    def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = layers(flat)
+
+        def sums(batches):
+            total = np.zeros(len(flat) + 1)
             for b in batches:
-                if len(b) == 0:
-                    continue
-                loss, g = _mlp_grad(ws, np.stack(b["x"].to_numpy()), b["y"].to_numpy())
-                tot_loss += loss
-                tot = [t + gi for t, gi in zip(tot, g)]
-            flat = np.concatenate([[tot_loss], *[t.ravel() for t in tot]])
-            yield pd.DataFrame({"g": [flat.tolist()]})
-
-        parts = data.mapInPandas(grads, "g array<double>").collect()
-        bc.unpersist()
-        total = np.sum([np.array(r["g"]) for r in parts], axis=0)
-        loss = total[0] / (2 * n) + alpha / (2 * n) * sum(float((p ** 2).sum()) for p in w[::2])
-        flat_g, pos, g = total[1:], 0, []
-        for shp in shapes:
-            size = int(np.prod(shp))
-            g.append(flat_g[pos:pos + size].reshape(shp) / n)
-            pos += size
-        for i in range(0, len(g), 2):
-            g[i] = g[i] + alpha / n * w[i]
-        for i in range(len(w)):
-            m[i] = 0.9 * m[i] + 0.1 * g[i]
-            v[i] = 0.999 * v[i] + 0.001 * g[i] ** 2
-            w[i] = w[i] - lr * (m[i] / (1 - 0.9 ** it)) / (np.sqrt(v[i] / (1 - 0.999 ** it)) + 1e-8)
-        if loss < best - tol:
-            best, stall = loss, 0
-        else:
-            stall += 1
-            if stall >= patience:
-                break
+                if len(b):
+                    value, grads = _mlp_grad(weights, np.stack(b["x"].to_numpy()), b["y"].to_numpy())
+                    total += np.concatenate([[value], *[g.ravel() for g in grads]])
+            yield pd.DataFrame({"g": [total.tolist()]})
+
+        total = np.sum([r["g"] for r in data.mapInPandas(sums, "g array<double>").collect()], axis=0)
+        return (total[0] + decay @ flat ** 2) / (2 * n), (total[1:] + decay * flat) / n
+
+    best = minimise(loss, np.concatenate([p.ravel() for p in w]), max_iter)
     data.unpersist()
-    return w
+    return layers(best)
 
 
 def mlp_predict(df: DataFrame, weights: list[np.ndarray], feat: str, out: str = "predicted") -> DataFrame:
@@ -453,35 +464,32 @@ def smote(train: DataFrame, ids: Sequence[str], feat: str, label: str, k: int =
           threshold: float = 0.8) -> DataFrame:
     """Grow every class to the largest class with points x + u·(z − x).
 
-    z is one of x's k nearest same-class rows among those in its block of grid
-    cells (fewer in a small or sparse class); u is a seeded uniform in [0, 1). Classes are only grown when smallest / largest
-    is below ``threshold``. Returns original and synthetic rows with a
+    z is one of x's k nearest rows of the same class (among at most ``REFERENCE_ROWS`` of them, see
+    ``neighbors``; a class of one row repeats it); u is a seeded uniform in [0, 1). Classes are only grown
+    when smallest / largest is below ``threshold``. Returns original and synthetic rows with a
     ``synthetic`` flag.
     """
     from tablelab.functions.ranking import row_numbers
-    ids = list(ids)
+    ids, spark = list(ids), train.sparkSession
     base = train.select(*ids, feat, label).withColumn("synthetic", F.lit(False))
     counts = {r[label]: r["n"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts or min(counts.values()) / max(counts.values()) >= threshold:
         return base
-    top = max(counts.values())
-    need = {c: top - n for c, n in counts.items() if n < top}
-    minority = train.where(F.col(label).isin(*need.keys())).select(*ids, feat, label)
-    nb = knn(minority, minority, ids, ids, feat, k, same=[label], exclude_self=True, carry=[feat], exact=False)
-    nb = nb.select(*ids, F.col(f"nn_{feat}").alias("_z"), "nn_rank").persist()
-    found = nb.groupBy(*ids).agg(F.count(F.lit(1)).alias("_k"))
-    # Base rows are the minority rows with at least one same-class neighbour.
-    bases = minority.join(found, ids).persist()
-    n_bases = {r[label]: r["n"] for r in bases.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    ranked = row_numbers(bases.withColumn("_h", seeded_hash(seed, ids)), [label], ["_h", *ids], "_i")
-    n_c = F.create_map(*[x for c, n in n_bases.items() for x in (F.lit(c), F.lit(n))])[F.col(label)]
-    m_c = F.create_map(*[x for c, m in need.items() for x in (F.lit(c), F.lit(m))])[F.col(label)]
-    per_row = (F.floor(m_c / n_c) + F.when(F.col("_i") <= m_c % n_c, 1).otherwise(0)).cast("int")
-    reps = ranked.withColumn("_reps", per_row).where(F.col("_reps") > 0)
-    reps = reps.withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_reps"))))
-    reps = reps.withColumn("_pick", (F.pmod(seeded_hash(seed + 1, [*ids, "_j"]), F.col("_k")) + 1).cast("int"))
-    reps = reps.withColumn("_u", seeded_uniform(seed + 2, [*ids, "_j"]))
-    joined = reps.join(nb.withColumnRenamed("nn_rank", "_pick"), [*ids, "_pick"])
-    synth = joined.select(*ids, F.zip_with(F.col(feat), F.col("_z"), lambda x, z: x + F.col("_u") * (z - x))
-                          .alias(feat), label, F.lit(True).alias("synthetic"))
-    return base.unionByName(synth)
+    out, top = base, max(counts.values())
+    for kind, n in sorted(counts.items()):
+        if n == top:
+            continue
+        rows = train.where(F.col(label) == kind).select(*ids, feat, label)
+        held = reference_rows(reference_sample(rows, ids), ids, feat, feat)
+        near = neighbour_values(spark, held, feat, feat, "array<double>", k, others=True)
+        ranked = row_numbers(rows.withColumn("_h", seeded_hash(seed, ids)), [], ["_h", *ids], "_i")
+        copies = F.lit((top - n) // n) + (F.col("_i") <= (top - n) % n).cast("int")
+        grown = (ranked.withColumn("_copies", copies).where(F.col("_copies") > 0)
+                 .withColumn("_near", near(F.col(feat), F.xxhash64(*ids)))
+                 .withColumn("_near", F.when(F.size("_near") > 0, F.col("_near")).otherwise(F.array(feat)))
+                 .withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_copies")))))
+        pick = (F.pmod(seeded_hash(seed + 1, [*ids, "_j"]), F.size("_near")) + 1).cast("int")
+        grown = grown.withColumn("_z", F.element_at("_near", pick)).withColumn("_u", seeded_uniform(seed + 2, [*ids, "_j"]))
+        out = out.unionByName(grown.select(*ids, F.zip_with(feat, "_z", lambda x, z: x + F.col("_u") * (z - x)).alias(feat),
+                                           label, F.lit(True).alias("synthetic")))
+    return out

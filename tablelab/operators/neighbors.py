@@ -1,24 +1,29 @@
-"""Exact k-nearest-neighbour search as grid-blocked joins, plus votes.
-
-No pairs are formed across the whole table. Points are bucketed into cubic
-cells of side ``h`` on up to five grid dimensions; a query first meets the
-points of its 3×…×3 block of cells. Any point outside that block is more than
-``h`` away on a grid dimension, so a query whose k-th distance is at most ``h``
-is exact after the first round. The remaining queries are joined again with a block
-wide enough to hold their round-one k-th distance, which is an upper bound of
-the true one, so the second round is exact too. Work per query follows local
-density, not table size.
-
-Ties on distance go to the smaller point id columns.
+"""Nearest neighbours of any number of rows.
+
+The exact search compares every query row with a set of reference rows that each task holds as a matrix.
+That set is bounded by a documented size: all labelled rows while they fit, else an even sample of them,
+so the time grows linearly with the queries. The approximate search has no such bound: it joins queries
+and points that share a bucket of several random projections.
+
+Ties on distance go to the smaller ids.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from tablelab.functions.hashing import seeded_uniform
+
+#: Labelled rows that a neighbour model holds at most, give or take the chance of the sample.
+REFERENCE_ROWS = 100_000
+#: Distances computed at a time.
+BLOCK = 2_000_000
 
 
 def sq_distance(a: Column, b: Column) -> Column:
@@ -26,138 +31,115 @@ def sq_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _cells(df: DataFrame, feat: str, h: float, dims: Sequence[int]) -> DataFrame:
-    return df.withColumn("_cell", F.array(*[F.floor(F.col(feat)[d] / h).cast("long") for d in dims]))
+def reference_sample(points: DataFrame, ids: Sequence[str], most: int = REFERENCE_ROWS, seed: int = 42) -> DataFrame:
+    """All of ``points`` if there are at most ``most``, else about that many, chosen by a hash of their ids."""
+    n = points.count()
+    return points if n <= most else points.where(seeded_uniform(seed, ids) < most / n)
+
+
+def reference_rows(points: DataFrame, ids: Sequence[str], feat: str, value: str, *more: str) -> pd.DataFrame:
+    """Bounded reference rows in id order: ``key`` (a hash of the ids), ``feat``, ``value`` and more columns."""
+    rows = points.select(*ids, *dict.fromkeys([feat, value, *more]), F.xxhash64(*ids).alias("key")).toPandas()
+    return rows.sort_values(list(ids), na_position="first", ignore_index=True)
+
+
+def nearest(points: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    """Row numbers of the k nearest points of every query, nearest first, ties to the earlier point."""
+    k = min(k, len(points))
+    out = np.zeros((len(queries), k), int)
+    if k == 0:
+        return out
+    lengths, step = (points ** 2).sum(1), max(1, BLOCK // len(points))
+    for i in range(0, len(queries), step):
+        part = queries[i:i + step]
+        rough = lengths - 2 * part @ points.T  # the squared distance less the query's own length
+        limit = np.partition(rough, k - 1, axis=1)[:, k - 1]
+        limit += 1e-10 * (1 + np.abs(limit) + (part ** 2).sum(1))
+        row, at = np.nonzero(rough <= limit[:, None])
+        order = np.lexsort((at, ((part[row] - points[at]) ** 2).sum(1), row))
+        first = np.searchsorted(row, np.arange(len(part)))
+        out[i:i + step] = at[order][first[:, None] + np.arange(k)]
+    return out
 
 
-def sampled_kth_distance(queries: DataFrame, points: DataFrame, q_ids: Sequence[str], feat: str, k: int,
-                         sample: int = 64, seed: int = 42, quantile: float = 0.5) -> float:
-    """A quantile of the k-th neighbour distance over a seeded sample of queries.
+def neighbour_values(spark: SparkSession, rows: pd.DataFrame, feat: str, value: str, kind: str, k: int,
+                     others: bool = False) -> Callable[..., Column]:
+    """A function of a feature column that returns the ``value`` of the k nearest ``rows``, nearest first.
 
-    The sample is bounded, so comparing it with every point costs one pass
-    over the points.
-    """
-    from tablelab.functions.hashing import seeded_hash
-    qs = (queries.withColumn("_h", seeded_hash(seed, list(q_ids))).orderBy("_h").limit(sample)
-          .select(F.monotonically_increasing_id().alias("_sq"), F.col(feat).alias("_qf")))
-    pairs = points.select(F.col(feat).alias("_pf")).crossJoin(F.broadcast(qs))
-    d = pairs.withColumn("_d", sq_distance(F.col("_qf"), F.col("_pf")))
-    w = Window.partitionBy("_sq").orderBy("_d")
-    kth = d.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == k)
-    v = kth.agg(F.percentile_approx(F.sqrt("_d"), quantile, 1000)).first()[0]
-    return float(v) if v else 1.0
-
-
-def knn(queries: DataFrame, points: DataFrame, q_ids: Sequence[str], p_ids: Sequence[str], feat: str,
-        k: int, same: Sequence[str] = (), different: Sequence[str] = (), exclude_self: bool = False,
-        dims: Sequence[int] | None = None, h: float | None = None, carry: Sequence[str] = (),
-        exact: bool = True) -> DataFrame:
-    """The ``k`` nearest points of every query: query ids, point ids, ``dist``, ``nn_rank``.
-
-    With ``exact=False`` only the first round runs: each query gets the k
-    nearest points of its block of cells (possibly fewer, or none), which is
-    enough where any close same-kind point will do.
-
-    ``same`` columns must be equal on both sides (e.g. class), ``different``
-    columns must differ (e.g. fold); ``exclude_self`` drops a point whose ids
-    equal the query's. ``carry`` columns of the points come along (e.g. label).
-    The grid spans ``dims`` (default: every feature dimension, up to five),
-    with cells as wide as the typical k-th neighbour distance of a sample.
+    ``kind`` is the SQL type of a value. With ``others`` the function also takes the hash of the query's
+    ids (see ``reference_rows``), and a row is no neighbour of itself.
     """
-    q_ids, p_ids, same, different, carry = list(q_ids), list(p_ids), list(same), list(different), list(carry)
-    if dims is None:
-        dims = list(range(min(len(points.select(feat).first()[0]), 5)))
-    if h is None:
-        h = max(sampled_kth_distance(queries, points, q_ids, feat, k), 1e-9)
-    width = len(points.select(feat).first()[0])
-    # Coordinates as plain columns keep the distance inside generated code.
-    coords = [F.col(feat)[i].alias(f"_f{i}") for i in range(width)]
-    base_p = points.select(*dict.fromkeys([*p_ids, *same, *different, *carry, feat]), *coords)
-    base_q = queries.select(*dict.fromkeys([*q_ids, *same, *different, feat]), *coords)
-    dist_expr = F.sqrt(sum(((F.col(f"q__f{i}") - F.col(f"p__f{i}")) ** 2 for i in range(width)), F.lit(0.0)))
-
-    def gridded(df: DataFrame, grid_dims: Sequence[int], prefix: str) -> DataFrame:
-        g = _cells(df, feat, h, grid_dims)
-        return g.select(*[F.col(c).alias(f"{prefix}_{c}") for c in g.columns])
-
-    def block(qs: DataFrame, radius: Column, P: DataFrame, dims: Sequence[int]) -> DataFrame:
-        ex = qs
-        for i in range(len(dims)):
-            ex = ex.withColumn(f"_o{i}", F.explode(F.sequence(-radius, radius)))
-        ex = ex.withColumn("_bcell", F.array(*[F.col("q__cell")[i] + F.col(f"_o{i}") for i in range(len(dims))]))
-        ex = ex.drop(*[f"_o{i}" for i in range(len(dims))])
-        cond = [ex["_bcell"] == P["p__cell"]]
-        cond += [ex[f"q_{c}"] == P[f"p_{c}"] for c in same]
-        j = ex.join(P, cond)
-        for c in different:
-            j = j.where(F.col(f"q_{c}") != F.col(f"p_{c}"))
-        if exclude_self:
-            same_id = F.lit(True)
-            for a, b in zip(q_ids, p_ids):
-                same_id = same_id & (F.col(f"q_{a}") == F.col(f"p_{b}"))
-            j = j.where(~same_id)
-        j = j.withColumn("dist", dist_expr)
-        j = j.select(*[f"q_{c}" for c in q_ids], *[f"p_{c}" for c in dict.fromkeys([*p_ids, *carry])], "dist")
-        w = Window.partitionBy(*[f"q_{c}" for c in q_ids]).orderBy("dist", *[f"p_{c}" for c in p_ids])
-        return j.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
-
-    P, Q = gridded(base_p, dims, "p"), gridded(base_q, dims, "q")
-    first = block(Q.withColumn("_r", F.lit(1).cast("long")), F.col("_r"), P, dims).persist()
-    qkey = [f"q_{c}" for c in q_ids]
-    if not exact:
-        return first.select(*[F.col(f"q_{c}").alias(c) for c in q_ids],
-                            *[F.col(f"p_{c}").alias(f"nn_{c}") for c in p_ids],
-                            *[F.col(f"p_{c}").alias(f"nn_{c}") for c in carry if c not in p_ids], "dist", "nn_rank")
-    status = first.groupBy(*qkey).agg(F.count(F.lit(1)).alias("_found"), F.max("dist").alias("_kd"))
-    exact = status.where((F.col("_found") >= k) & (F.col("_kd") <= h)).select(*qkey)
-    # The few queries left over are searched on a two-dimensional grid, whose
-    # block grows with the square of the radius rather than its fifth power.
-    dims2 = list(dims[:2])
-    P2, Q2 = gridded(base_p, dims2, "p"), gridded(base_q, dims2, "q")
-    far = Q2.join(exact, qkey, "left_anti").join(status, qkey, "left")
-    # Radius holding the round-one k-th distance; with too few candidates, the whole grid.
-    span = P2.agg(F.max(F.array_max(F.transform("p__cell", lambda x: F.abs(x)))).alias("_span"))
-    far = far.crossJoin(span).withColumn(
-        "_r", F.when(F.col("_found") >= k, F.ceil(F.col("_kd") / h).cast("long"))
-        .otherwise(F.col("_span") + F.array_max(F.transform("q__cell", lambda x: F.abs(x))) + 1))
-    second = block(far.drop("_found", "_kd", "_span"), F.col("_r"), P2, dims2)
-    kept = first.join(exact, qkey, "left_semi").unionByName(second)
-    out = kept.select(*[F.col(f"q_{c}").alias(c) for c in q_ids],
-                      *[F.col(f"p_{c}").alias(f"nn_{c}") for c in p_ids],
-                      *[F.col(f"p_{c}").alias(f"nn_{c}") for c in carry if c not in p_ids], "dist", "nn_rank")
-    return out
+    points = np.array(rows[feat].tolist(), float)
+    held = spark.sparkContext.broadcast((points, rows[value].to_numpy(), rows["key"].to_numpy()))
+
+    @pandas_udf(f"array<{kind}>")
+    def found(features: pd.Series, keys: pd.Series) -> pd.Series:
+        points, values, own = held.value
+        if not len(features) or not len(points):
+            return pd.Series([[]] * len(features), dtype=object)
+        at = nearest(points, np.array(features.tolist(), float), k + others)
+        if not others:
+            return pd.Series([list(values[row]) for row in at])
+        return pd.Series([list(values[row[own[row] != key][:k]]) for row, key in zip(at, keys)])
 
+    return lambda features, key=F.lit(0).cast("long"): found(features, key)
 
-def vote(neighbors: DataFrame, q_ids: Sequence[str], label: str, ks: Sequence[int]) -> DataFrame:
-    """Majority label of the first k neighbours for each k; ties to the smallest label."""
-    q_ids = list(q_ids)
-    ex = neighbors.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks]))).where(F.col("nn_rank") <= F.col("k"))
-    counts = ex.groupBy(*q_ids, "k", label).agg(F.count(F.lit(1)).alias("_c"))
-    best = counts.groupBy(*q_ids, "k").agg(F.max("_c").alias("_m"))
-    win = (counts.join(best.select(*q_ids, "k", "_m"), [*q_ids, "k"])
-           .where(F.col("_c") == F.col("_m")).groupBy(*q_ids, "k").agg(F.min(label).alias("predicted")))
-    return win
-
-
-def approx_knn(queries: DataFrame, points: DataFrame, q_ids: Sequence[str], p_ids: Sequence[str],
-               feat: str, k: int, carry: Sequence[str] = (), bucket_length: float = 1.0,
-               tables: int = 4, seed: int = 42) -> DataFrame:
-    """Approximate neighbours with random-projection LSH; candidates share a bucket."""
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    P = points.withColumn("_vec", array_to_vector(F.col(feat)))
-    Q = queries.withColumn("_vec", array_to_vector(F.col(feat)))
-    lsh = BucketedRandomProjectionLSH(inputCol="_vec", outputCol="_h", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed).fit(P)
-    hp = lsh.transform(P).select(*p_ids, *carry, feat, F.posexplode("_h").alias("_t", "_b"))
-    hq = lsh.transform(Q).select(*q_ids, F.col(feat).alias("_qf"), F.posexplode("_h").alias("_t", "_b"))
-    hp = hp.select(*[F.col(c).alias(f"p_{c}") for c in [*p_ids, *carry]], F.col(feat).alias("_pf"),
-                   "_t", F.col("_b").cast("string").alias("_b"))
-    hq = hq.select(*[F.col(c).alias(f"q_{c}") for c in q_ids], "_qf", "_t", F.col("_b").cast("string").alias("_b"))
-    j = hq.join(hp, ["_t", "_b"]).dropDuplicates([*[f"q_{c}" for c in q_ids], *[f"p_{c}" for c in p_ids]])
-    j = j.withColumn("dist", F.sqrt(sq_distance(F.col("_qf"), F.col("_pf"))))
-    w = Window.partitionBy(*[f"q_{c}" for c in q_ids]).orderBy("dist", *[f"p_{c}" for c in p_ids])
-    j = j.withColumn("nn_rank", F.row_number().over(w)).where(F.col("nn_rank") <= k)
-    return j.select(*[F.col(f"q_{c}").alias(c) for c in q_ids], *[F.col(f"p_{c}").alias(f"nn_{c}") for c in p_ids],
-                    *[F.col(f"p_{c}").alias(f"nn_{c}") for c in carry if c not in p_ids], "dist", "nn_rank")
+
+def vote(labels: Column, k: int) -> Column:
+    """The most frequent of the first k labels; ties go to the smallest label."""
+    first = F.slice(labels, 1, k)
+
+    def counted(label: Column) -> Column:
+        return F.struct((-F.size(F.filter(first, lambda other: other == label))).alias("less"), label.alias("label"))
+
+    return F.array_min(F.transform(F.array_distinct(first), counted))["label"]
+
+
+def bucket_width(points: DataFrame, ids: Sequence[str], feat: str, k: int, seed: int = 42) -> float:
+    """Four times the typical distance of a k-th neighbour, estimated within at most 20,000 points.
+
+    In d dimensions distances shrink with the d-th root of the density, so buckets get narrower as the
+    table grows and the rows that share one stay about as many.
+    """
+    n = points.count()
+    held = np.array([r[0] for r in reference_sample(points, ids, 20_000, seed).select(feat).collect()], float)
+    if len(held) < 2:
+        return 1.0
+    probes = held[:: max(1, len(held) // 500)]
+    last = held[nearest(held, probes, k + 1)[:, -1]]
+    typical = float(np.median(np.sqrt(((probes - last) ** 2).sum(1))))
+    return max(4 * typical * (len(held) / n) ** (1 / held.shape[1]), 1e-6)
+
+
+def approx_knn(queries: DataFrame, points: DataFrame, q_ids: Sequence[str], p_ids: Sequence[str], feat: str,
+               k: int, value: str, tables: int = 10, projections: int = 5, seed: int = 42) -> DataFrame:
+    """Query ids and ``near``, the values of about the k nearest points, nearest first.
+
+    In each of ``tables`` hash tables a bucket is the combination of several random projections, so a
+    query meets only a small neighbourhood. Queries that share no bucket with a point are left out.
+    """
+    width = bucket_width(points, p_ids, feat, k, seed)
+    size = len(points.select(feat).first()[0])
+    draw = np.random.default_rng(seed)
+
+    def bucket(table: int) -> Column:
+        parts = []
+        for _ in range(projections):
+            line = draw.normal(size=size)
+            shift = sum((F.col(feat)[i] * float(w) for i, w in enumerate(line)), F.lit(float(draw.uniform(0, width))))
+            parts.append(F.floor(shift / width))
+        return F.xxhash64(F.lit(table), *parts)
+
+    buckets = F.explode(F.array(*[bucket(t) for t in range(tables)])).alias("_b")
+    left = queries.select(*[F.col(c).alias(f"q_{c}") for c in q_ids], F.col(feat).alias("_qf"), buckets)
+    right = points.select(*[F.col(c).alias(f"p_{c}") for c in p_ids], F.col(feat).alias("_pf"),
+                          F.col(value).alias("_v"), buckets)
+    keys = [f"q_{c}" for c in q_ids]
+    met = left.join(right, "_b").select(*keys, *[f"p_{c}" for c in p_ids], "_v",
+                                        sq_distance(F.col("_qf"), F.col("_pf")).alias("_d"))
+    # A pair that meets in several tables has one dense rank.
+    order = Window.partitionBy(*keys).orderBy("_d", *[f"p_{c}" for c in p_ids])
+    best = met.withColumn("_r", F.dense_rank().over(order)).where(F.col("_r") <= k)
+    near = F.array_sort(F.collect_set(F.struct("_r", "_v")))
+    return best.groupBy(*keys).agg(near.alias("_n")).select(
+        *[F.col(f"q_{c}").alias(c) for c in q_ids], F.col("_n._v").alias("near"))
