@@ -2,18 +2,19 @@
 
 Every page becomes a small tree of its block elements in which neighbouring elements of the same kind are
 one node, so a list or an article of any length keeps its shape. One page per host, chosen by hash, is the
-host's pattern. All pages of the host are aligned with it by simple tree matching, and the texts found at
-each aligned node are counted over all pages: a node with the same text everywhere, while others vary,
-belongs to the template; varying nodes are slots. A page's text is what stands in its slots, apart from
-those that hold menus, headers, footers, sidebars, notices, adverts, forms or reader comments by their
-element or class; inside an article or main element if the page has one.
+host's pattern. All pages of the host are aligned with it by simple tree matching, and for each text at an
+aligned node the pages that have it there are counted: a text that all of many pages share, while their
+content differs, belongs to the template. Pages that differ only in their links or outside their article
+element have the same content and count once, so an article repeated under changing menus is no template. A
+page's text is what remains, apart from menus, headers, footers, sidebars, notices, adverts, forms and
+reader comments by their element or class; inside an article or main element if the page has one.
 
 Counts are summed per host, node and text before any shuffle meets a whole host, and no task gathers a
 host's pages.
 
 Defined results: a null, empty or blank page has an empty text; pages without a host share one pattern;
-hosts with fewer than ``LEAST_PAGES`` different pages have no template, so only the kind of an element
-decides there; repeated pages count once as evidence and are returned one by one.
+hosts with fewer than ``LEAST_PAGES`` pages of different content have no template, so only the kind of an
+element decides there; repeated pages count once as evidence and are returned one by one.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tablelab.llm.common import saved, whole
 
-#: Different texts that some node of a host must show before constant nodes count as template.
+#: Pages of different content that must share a text before it counts as template.
 LEAST_PAGES = 5
 #: Children of a node beyond this many are joined by kind even when they are not neighbours.
 MOST_CHILDREN = 40
@@ -90,28 +91,39 @@ def _aside(tag: str, attributes: str) -> bool:
 
 
 def parse(html: str) -> Node:
-    """The condensed tree of a page; texts are (place in the page, text)."""
+    """The condensed tree of a page; texts are (place in the page, text, whether all of it is links)."""
     root = Node("root")
     stack: list[tuple[str, Node]] = [("", root)]
     pieces: list[str] = []
-    place = 0
+    place, in_link, linked = 0, False, True
+
+    def add(piece: str) -> None:
+        nonlocal linked
+        if piece:
+            pieces.append(piece)
+            linked = linked and (in_link or piece.isspace())
 
     def end_text() -> None:
-        nonlocal place
+        nonlocal place, linked
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            stack[-1][1].kid("#").texts.append((place, text))
+            stack[-1][1].kid("#").texts.append((place, text, linked))
             place += 1
+        linked = True
 
     at = 0
     for token in _TOKEN.finditer(html):
-        pieces.append(html[at:token.start()])
+        add(html[at:token.start()])
         at = token.end()
         _, closing, tag, attributes = token.groups()
         if tag is None:
             continue
         tag = tag.lower()
+        if tag == "a":
+            in_link = not closing and "href" in attributes.lower()
+        elif closing and tag in BLOCKS:
+            in_link = False  # a link left open ends with its block
         if tag == "br":
             pieces.append(" ")
         elif closing:
@@ -129,7 +141,7 @@ def parse(html: str) -> Node:
         elif _aside(tag, attributes) and not attributes.endswith("/"):
             end_text()
             stack.append((tag, stack[-1][1].kid(tag + "!", True)))
-    pieces.append(html[at:])
+    add(html[at:])
     end_text()
     return root
 
@@ -174,13 +186,29 @@ def align(page: Node, pattern: Node) -> tuple[int, list[tuple[Node, int]]]:
     return best[-1][0] + 1, best[-1][1]
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
+def _mark(slot: int, text: str) -> int:
+    """Stands for a text at a node of the pattern."""
+    return _digest(f"{slot} {text}")
+
+
+def _content(page: Node) -> int:
+    """Equal for pages that differ only in links, asides or what surrounds their article element."""
+    leaves = [leaf for leaf in page.leaves() if not leaf.aside]
+    texts = sorted(t for leaf in [leaf for leaf in leaves if leaf.inside] or leaves for t in leaf.texts)
+    return _digest("\n".join([text for _, text, linked in texts if not linked] or [text for _, text, _ in texts]))
+
+
 def main_text(page: Node, template: set[int], pairs: list[tuple[Node, int]]) -> str:
-    """The texts of a page's slots in page order, joined by one space."""
-    constant = {id(leaf) for leaf, number in pairs if number in template}
-    leaves = [leaf for leaf in page.leaves() if not leaf.aside and id(leaf) not in constant]
-    if any(leaf.inside for leaf in leaves):
-        leaves = [leaf for leaf in leaves if leaf.inside]
-    return " ".join(text for _, text in sorted(t for leaf in leaves for t in leaf.texts))
+    """The texts of a page that are no template, in page order, joined by one space."""
+    slots = {id(leaf): slot for leaf, slot in pairs}
+    kept = [(*text, leaf.inside) for leaf in page.leaves() if not leaf.aside for text in leaf.texts
+            if id(leaf) not in slots or _mark(slots[id(leaf)], text[1]) not in template]
+    inside = any(text[-1] for text in kept)
+    return " ".join(text[1] for text in sorted(kept) if text[-1] == inside)
 
 
 def host(url: str | Column) -> Column:
@@ -194,26 +222,31 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which content has which text at which node; a row without a text stands for any text."""
     for batch in batches:
-        hosts, slots, texts = [], [], []
+        found: dict[tuple, None] = {}
         for name, html, pattern in zip(batch["host"].to_pylist(), batch["html"], batch["pattern"].to_pylist()):
-            for leaf, slot in align(parse(html.as_py()), _pattern(pattern))[1]:
-                hosts.append(name)
-                slots.append(slot)
-                texts.append(xxhash.xxh3_64_intdigest("\n".join(t for _, t in leaf.texts)) >> 1)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(slots, pa.int32()), pa.array(texts, pa.int64())],
-                                         ["host", "slot", "text"])
+            page = parse(html.as_py())
+            content = _content(page)
+            for leaf, slot in align(page, _pattern(pattern))[1]:
+                if not leaf.aside:
+                    found[name, slot, None, content] = None
+                    found.update(((name, slot, _mark(slot, text), content), None) for _, text, _ in leaf.texts)
+        columns = zip(*found) if found else ((), (), (), ())
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "slot", "mark", "content"])
 
 
 def induce(pages: DataFrame) -> DataFrame:
-    """One row per host of ``pages`` (host, html): its ``pattern`` and the numbers of its ``template`` nodes."""
+    """One row per host of ``pages`` (host, html): its ``pattern`` and the marks of its ``template`` texts."""
     first = pages.groupBy("host").agg(F.min_by("html", F.struct(F.xxhash64("html"), F.col("html"))).alias("html"))
     patterns = saved(first.mapInArrow(_outlines, "host string, pattern string"), "patterns")
-    found = pages.join(patterns, "host").mapInArrow(_evidence, "host string, slot int, text long").distinct()
-    variety = found.groupBy("host", "slot").agg(F.count(F.lit(1)).alias("texts"))
-    constant = F.collect_list(F.when(F.col("texts") == 1, F.col("slot")))
-    template = variety.groupBy("host").agg(F.when(F.max("texts") >= LEAST_PAGES, constant).otherwise(
-        F.expr("array()").cast("array<int>")).alias("template"))
+    found = pages.join(patterns, "host").mapInArrow(_evidence, "host string, slot long, mark long, content long").distinct()
+    counts = saved(found.groupBy("host", "slot", "mark").agg(F.count(F.lit(1)).alias("pages"))
+                   .where(F.col("pages") >= LEAST_PAGES), "counts")
+    every = counts.where(F.col("mark").isNull()).select("host", "slot", F.col("pages").alias("every"))
+    constant = counts.where(F.col("mark").isNotNull()).join(every, ["host", "slot"]).where(F.col("pages") == F.col("every"))
+    template = constant.groupBy("host").agg(F.collect_list("mark").alias("template"))
     return saved(patterns.join(template, "host", "left"), "wrappers")
 
 

@@ -60,3 +60,23 @@ def test_tree_matching_pairs_most_nodes():
     numbered = page_text._pattern(__import__("json").dumps(page_text.outline(pattern)))
     score, pairs = page_text.align(page, numbered)
     assert (score, [(leaf.texts[0][1], n) for leaf, n in pairs]) == (7, [("b", 0), ("c", 1)])
+
+
+def _texts(spark, pages):
+    """The main texts of made-up pages of one host."""
+    rows = [(i, "https://a.example.com/x", html) for i, html in enumerate(pages)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["id"])]
+
+
+def test_template_needs_many_pages_of_different_content(spark):
+    lone = "<div>Daily</div><h1>T{0}</h1><p>Text {0}</p><ul><li>Point {0}</ul><p>After {0}</p><blockquote>Said {0}</blockquote>"
+    plain = "<div>Daily</div><h1>T{0}</h1><p>Text {0}</p>"
+    for shape in range(2):  # whichever page is the pattern, what it alone has is its own text
+        pages = [(lone if i % 8 == 0 or shape else plain).format(i) for i in range(8 + shape)]
+        found = _texts(spark, pages)
+        assert found[0] == "T0 Text 0 Point 0 After 0 Said 0" and not any("Daily" in text for text in found)
+    only = [lone.format(0)] + [f"<section>{i}</section>" for i in range(7)]
+    assert _texts(spark, only)[0] == "Daily T0 Text 0 Point 0 After 0 Said 0"
+    menus = [f"<div><a href='/{i}'>Menu {i}</a></div><h1>Same</h1><p>The same article</p>" for i in range(8)]
+    assert all("Same The same article" in text for text in _texts(spark, menus))
