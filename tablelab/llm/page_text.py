@@ -44,6 +44,12 @@ ASIDE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialo
 ASIDE_WORDS = set("""ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup
 promo promotion recommended related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Elements that hold the whole page or its article, whatever their names say.
+HOLDERS = {"html", "body", "main", "article"}
+#: First parts of names that tell what a block's surroundings or subject are, not what it is.
+ABOUT = set("has with without no not is hide show category tag format type status template".split())
+#: Last parts of names that may follow one of ``ASIDE_WORDS``, as in ``sidebar-wrap``.
+CASES = set("area bar block body box button buttons container inner item items link links list posts section slot unit widget widgets wrap wrapper".split())
 #: A start tag of the first kind ends an open element of the second kinds.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "body": ("head",)}
 
@@ -52,7 +58,7 @@ _TOKEN = re.compile(
     r"|<(script|style|title|noscript|template|textarea|iframe|svg|math|select|button|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>"""
     r"|<[!?/][^>]*>", re.I | re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[^a-z]+")
 
 
@@ -82,12 +88,21 @@ class Node:
             yield from node.leaves()
 
 
+@lru_cache(10_000)
+def _aside_name(name: str) -> bool:
+    """Whether a class, id or role is or ends in an aside word, or is one with a case around it."""
+    parts = [part for part in _PART.split(name.lower().split("--")[0]) if part]
+    if not parts or parts[0] in ABOUT:
+        return False
+    return parts[-1] in ASIDE_WORDS or (parts[0] in ASIDE_WORDS and all(part in CASES for part in parts[1:]))
+
+
 def _aside(tag: str, attributes: str) -> bool:
     if tag in ASIDE_TAGS:
         return True
-    if "=" not in attributes:
+    if tag in HOLDERS or "=" not in attributes:
         return False
-    return any(part in ASIDE_WORDS for found in _NAMED.findall(attributes) for part in _PART.split("".join(found).lower()))
+    return any(_aside_name(name) for found in _NAMED.findall(attributes) for name in "".join(found).split())
 
 
 def parse(html: str) -> Node:

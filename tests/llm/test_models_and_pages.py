@@ -80,3 +80,15 @@ def test_template_needs_many_pages_of_different_content(spark):
     assert _texts(spark, only)[0] == "Daily T0 Text 0 Point 0 After 0 Said 0"
     menus = [f"<div><a href='/{i}'>Menu {i}</a></div><h1>Same</h1><p>The same article</p>" for i in range(8)]
     assert all("Same The same article" in text for text in _texts(spark, menus))
+
+
+def _text(html):
+    return page_text.main_text(page_text.parse(html), set(), [])
+
+
+def test_names_of_holders_and_surroundings_mark_no_aside():
+    page = "<body class='has-sidebar'><article class='post category-social'><p>Kept</article></body>"
+    assert _text(page) == "Kept"
+    assert _text("<div class='post tag-share has-comments'>Kept</div><div class='content-sidebar-wrap'>too</div>") == "Kept too"
+    for name in ("cookie-notice", "site_footer", "sidebar-wrap", "comment-12", "x related-posts", "Nav"):
+        assert _text(f"<div class='{name}'>Gone</div><p>Kept") == "Kept"
