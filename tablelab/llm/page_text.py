@@ -44,6 +44,8 @@ ASIDE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialo
 ASIDE_WORDS = set("""ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup
 promo promotion recommended related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Elements without content or end tag.
+VOID = set("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split())
 #: Elements that hold the whole page or its article, whatever their names say.
 HOLDERS = {"html", "body", "main", "article"}
 #: First parts of names that tell what a block's surroundings or subject are, not what it is.
@@ -153,7 +155,7 @@ def parse(html: str) -> Node:
             if tag != "hr":
                 aside = _aside(tag, attributes)
                 stack.append((tag, stack[-1][1].kid(tag + "!" * aside, aside, tag in ("article", "main"))))
-        elif _aside(tag, attributes) and not attributes.endswith("/"):
+        elif tag not in VOID and _aside(tag, attributes) and not attributes.endswith("/"):
             end_text()
             stack.append((tag, stack[-1][1].kid(tag + "!", True)))
     add(html[at:])

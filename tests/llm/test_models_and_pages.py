@@ -92,3 +92,8 @@ def test_names_of_holders_and_surroundings_mark_no_aside():
     assert _text("<div class='post tag-share has-comments'>Kept</div><div class='content-sidebar-wrap'>too</div>") == "Kept too"
     for name in ("cookie-notice", "site_footer", "sidebar-wrap", "comment-12", "x related-posts", "Nav"):
         assert _text(f"<div class='{name}'>Gone</div><p>Kept") == "Kept"
+
+
+def test_void_elements_hide_nothing():
+    page = "<article><img class='banner' src='a.png'><h1>Title</h1><input id='search'><p>One<wbr class='ad'> two</article>"
+    assert _text(page) == "Title One two"
