@@ -3,8 +3,8 @@
 Every page becomes a small tree of its block elements in which neighbouring elements of the same kind are
 one node, so a list or an article of any length keeps its shape. One page per host, chosen by hash, is the
 host's pattern. All pages of the host are aligned with it by simple tree matching, and for each text at an
-aligned node the pages that have it there are counted: a text that all of many pages share, while their
-content differs, belongs to the template. Pages that differ only in their links or outside their article
+aligned node the pages that have it there are counted: a text that many pages and a good share of them have,
+while their content differs, belongs to the template. Pages that differ only in their links or outside their article
 element have the same content and count once, so an article repeated under changing menus is no template. A
 page's text is what remains, apart from menus, headers, footers, sidebars, notices, adverts, forms and
 reader comments by their element or class; inside an article or main element if the page has one.
@@ -34,6 +34,8 @@ from tablelab.llm.common import saved, whole
 
 #: Pages of different content that must share a text before it counts as template.
 LEAST_PAGES = 5
+#: Share of the pages with a node that must have the same text there.
+TEMPLATE_SHARE = 0.3
 #: Children of a node beyond this many are joined by kind even when they are not neighbours.
 MOST_CHILDREN = 40
 
@@ -262,7 +264,7 @@ def induce(pages: DataFrame) -> DataFrame:
     counts = saved(found.groupBy("host", "slot", "mark").agg(F.count(F.lit(1)).alias("pages"))
                    .where(F.col("pages") >= LEAST_PAGES), "counts")
     every = counts.where(F.col("mark").isNull()).select("host", "slot", F.col("pages").alias("every"))
-    constant = counts.where(F.col("mark").isNotNull()).join(every, ["host", "slot"]).where(F.col("pages") == F.col("every"))
+    constant = counts.where(F.col("mark").isNotNull()).join(every, ["host", "slot"]).where(F.col("pages") >= TEMPLATE_SHARE * F.col("every"))
     template = constant.groupBy("host").agg(F.collect_list("mark").alias("template"))
     return saved(patterns.join(template, "host", "left"), "wrappers")
 

@@ -97,3 +97,9 @@ def test_names_of_holders_and_surroundings_mark_no_aside():
 def test_void_elements_hide_nothing():
     page = "<article><img class='banner' src='a.png'><h1>Title</h1><input id='search'><p>One<wbr class='ad'> two</article>"
     assert _text(page) == "Title One two"
+
+
+def test_deviating_pages_leave_the_template_in_force(spark):
+    lines = ["Daily"] * 12 + ["Daily news"] * 6 + ["Special"]
+    found = _texts(spark, [f"<div>{line}</div><h1>T{i}</h1><p>Text {i}</p>" for i, line in enumerate(lines)])
+    assert found == [f"T{i} Text {i}" for i in range(18)] + ["Special T18 Text 18"]
