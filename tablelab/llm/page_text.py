@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -39,6 +40,9 @@ TEMPLATE_SHARE = 0.3
 #: Children of a node beyond this many are joined by kind even when they are not neighbours.
 MOST_CHILDREN = 40
 
+#: Blocks nested deeper than this count as part of the block at this depth.
+DEEPEST = 50
+
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements that never hold article text, and words in class, id or role that say the same.
@@ -69,20 +73,23 @@ _PART = re.compile(r"[^a-z]+")
 class Node:
     """A block element or, with kind ``#``, the texts directly in one. ``aside``: holds no article text."""
 
-    __slots__ = ("kind", "kids", "texts", "aside", "inside")
+    __slots__ = ("kind", "kids", "texts", "aside", "inside", "depth")
 
-    def __init__(self, kind: str, aside: bool = False, inside: bool = False):
-        self.kind, self.kids, self.texts, self.aside, self.inside = kind, [], [], aside, inside
+    def __init__(self, kind: str, aside: bool = False, inside: bool = False, depth: int = 0):
+        self.kind, self.kids, self.texts, self.aside, self.inside, self.depth = kind, [], [], aside, inside, depth
 
     def kid(self, kind: str, aside: bool = False, inside: bool = False) -> Node:
-        """The last child if it is of this kind, else a new one."""
+        """The last child if it is of this kind, else a new one; at the greatest depth the node itself, unless
+        the child is the first aside or article on the way."""
+        if self.depth >= DEEPEST and kind != "#" and aside <= self.aside and inside <= self.inside:
+            return self
         if self.kids and self.kids[-1].kind == kind:
             return self.kids[-1]
         if len(self.kids) >= MOST_CHILDREN:
             for node in self.kids:
                 if node.kind == kind:
                     return node
-        self.kids.append(Node(kind, self.aside or aside, self.inside or inside))
+        self.kids.append(Node(kind, self.aside or aside, self.inside or inside, self.depth + 1))
         return self.kids[-1]
 
     def leaves(self) -> Iterator[Node]:
@@ -113,9 +120,15 @@ def parse(html: str) -> Node:
     """The condensed tree of a page; texts are (place in the page, text, whether all of it is links)."""
     root = Node("root")
     stack: list[tuple[str, Node]] = [("", root)]
+    opened: Counter[str] = Counter()  # how often each tag is on the stack
     pieces: list[str] = []
     place, in_link, linked = 0, False, True
 
+    def close() -> str:
+        tag = stack.pop()[0]
+        opened[tag] -= 1
+        return tag
+
     def add(piece: str) -> None:
         nonlocal linked
         if piece:
@@ -146,20 +159,22 @@ def parse(html: str) -> Node:
         if tag == "br":
             pieces.append(" ")
         elif closing:
-            if any(open_tag == tag for open_tag, _ in stack):
+            if opened[tag]:
                 end_text()
-                while stack.pop()[0] != tag:
+                while close() != tag:
                     pass
         elif tag in BLOCKS:
             end_text()
             while stack[-1][0] == "p" or stack[-1][0] in ENDS.get(tag, ()):
-                stack.pop()
+                close()
             if tag != "hr":
                 aside = _aside(tag, attributes)
                 stack.append((tag, stack[-1][1].kid(tag + "!" * aside, aside, tag in ("article", "main"))))
+                opened[tag] += 1
         elif tag not in VOID and _aside(tag, attributes) and not attributes.endswith("/"):
             end_text()
             stack.append((tag, stack[-1][1].kid(tag + "!", True)))
+            opened[tag] += 1
     add(html[at:])
     end_text()
     return root

@@ -103,3 +103,9 @@ def test_deviating_pages_leave_the_template_in_force(spark):
     lines = ["Daily"] * 12 + ["Daily news"] * 6 + ["Special"]
     found = _texts(spark, [f"<div>{line}</div><h1>T{i}</h1><p>Text {i}</p>" for i, line in enumerate(lines)])
     assert found == [f"T{i} Text {i}" for i in range(18)] + ["Special T18 Text 18"]
+
+
+def test_deeply_nested_pages_keep_all_text(spark):
+    deep = "".join(f"<{tag}>w{i} " for i, tag in enumerate(["div", "ul", "blockquote"] * 1000))  # made-up broken page
+    words = " ".join(f"w{i}" for i in range(3000))
+    assert _texts(spark, [deep + "<nav>Menu</nav>end", "<p>Other"]) == [words + " end", "Other"]
