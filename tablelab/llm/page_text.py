@@ -1,9 +1,11 @@
 """The main text of web pages, by a wrapper induced for each host.
 
 Every page becomes a small tree of its block elements in which neighbouring elements of the same kind are
-one node, so a list or an article of any length keeps its shape. One page per host, chosen by hash, is the
-host's pattern. All pages of the host are aligned with it by simple tree matching, and for each text at an
-aligned node the pages that have it there are counted: a text that many pages and a good share of them have,
+one node, so a list or an article of any length keeps its shape. The frequent shapes of a host are its
+patterns, one for each layout. Every page is aligned with the pattern that matches it best by simple tree
+matching. Its texts are known by their node in that pattern and also by the elements around them, so
+constant texts are found that no pattern has or that many layouts share. For each text at a
+node the pages that have it there are counted: a text that many pages and a good share of them have,
 while their content differs, belongs to the template. Pages that differ only in their links or outside their article
 element have the same content and count once, so an article repeated under changing menus is no template. A
 page's text is what remains, apart from menus, headers, footers, sidebars, notices, adverts, forms and
@@ -28,7 +30,7 @@ from html import unescape
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.llm.common import saved, whole
@@ -37,6 +39,8 @@ from tablelab.llm.common import saved, whole
 LEAST_PAGES = 5
 #: Share of the pages with a node that must have the same text there.
 TEMPLATE_SHARE = 0.3
+#: Patterns of a host at most; pages of rarer shapes are aligned with the nearest one.
+LAYOUTS = 8
 #: Children of a node beyond this many are joined by kind even when they are not neighbours.
 MOST_CHILDREN = 40
 
@@ -185,7 +189,7 @@ def outline(node: Node) -> list:
     return [node.kind, [outline(kid) for kid in node.kids]]
 
 
-@lru_cache(512)
+@lru_cache(2048)
 def _pattern(text: str) -> Node:
     """A tree from its outline, with numbered leaves."""
     numbers = iter(range(1 << 30))
@@ -225,10 +229,31 @@ def _digest(text: str) -> int:
 
 
 def _mark(slot: int, text: str) -> int:
-    """Stands for a text at a node of the pattern."""
+    """Stands for a text at a node."""
     return _digest(f"{slot} {text}")
 
 
+def _paths(node: Node, above: str = "") -> Iterator[tuple[Node, str]]:
+    """The leaves and the kinds of the elements around them."""
+    if node.kind == "#":
+        yield node, above
+    for kid in node.kids:
+        yield from _paths(kid, f"{above}/{node.kind}")
+
+
+def places(page: Node, patterns: list[str]) -> list[tuple[Node, int]]:
+    """Each leaf with its path, and with its node in the pattern that shares the largest part with the page."""
+    own = json.dumps(outline(page))
+
+    def aligned(number: int) -> tuple[float, int, list]:
+        score, pairs = align(page, _pattern(patterns[number]))
+        return score / (own.count('["') + patterns[number].count('["')), -number, pairs
+
+    near = [patterns.index(own)] if own in patterns else range(len(patterns))
+    _, number, pairs = max(map(aligned, near), key=lambda found: found[:2])
+    return [(leaf, _digest(path)) for leaf, path in _paths(page)] + [(leaf, _digest(f"{-number} {node}")) for leaf, node in pairs]
+
+
 def _content(page: Node) -> int:
     """Equal for pages that differ only in links, asides or what surrounds their article element."""
     leaves = [leaf for leaf in page.leaves() if not leaf.aside]
@@ -238,9 +263,11 @@ def _content(page: Node) -> int:
 
 def main_text(page: Node, template: set[int], pairs: list[tuple[Node, int]]) -> str:
     """The texts of a page that are no template, in page order, joined by one space."""
-    slots = {id(leaf): slot for leaf, slot in pairs}
+    slots: dict[int, list[int]] = {}
+    for leaf, slot in pairs:
+        slots.setdefault(id(leaf), []).append(slot)
     kept = [(*text, leaf.inside) for leaf in page.leaves() if not leaf.aside for text in leaf.texts
-            if id(leaf) not in slots or _mark(slots[id(leaf)], text[1]) not in template]
+            if not any(_mark(slot, text[1]) in template for slot in slots.get(id(leaf), ()))]
     inside = any(text[-1] for text in kept)
     return " ".join(text[1] for text in sorted(kept) if text[-1] == inside)
 
@@ -259,10 +286,10 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Which content has which text at which node; a row without a text stands for any text."""
     for batch in batches:
         found: dict[tuple, None] = {}
-        for name, html, pattern in zip(batch["host"].to_pylist(), batch["html"], batch["pattern"].to_pylist()):
+        for name, html, patterns in zip(batch["host"].to_pylist(), batch["html"], batch["patterns"].to_pylist()):
             page = parse(html.as_py())
             content = _content(page)
-            for leaf, slot in align(page, _pattern(pattern))[1]:
+            for leaf, slot in places(page, patterns):
                 if not leaf.aside:
                     found[name, slot, None, content] = None
                     found.update(((name, slot, _mark(slot, text), content), None) for _, text, _ in leaf.texts)
@@ -272,9 +299,13 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def induce(pages: DataFrame) -> DataFrame:
-    """One row per host of ``pages`` (host, html): its ``pattern`` and the marks of its ``template`` texts."""
-    first = pages.groupBy("host").agg(F.min_by("html", F.struct(F.xxhash64("html"), F.col("html"))).alias("html"))
-    patterns = saved(first.mapInArrow(_outlines, "host string, pattern string"), "patterns")
+    """One row per host of ``pages`` (host, html): its ``patterns`` and the marks of its ``template`` texts."""
+    shapes = pages.mapInArrow(_outlines, "host string, pattern string").groupBy("host", "pattern").agg(F.count(F.lit(1)).alias("pages"))
+    order = Window.partitionBy("host").orderBy(F.desc("pages"), "pattern")
+    frequent = (shapes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LAYOUTS)
+                .where((F.col("rank") == 1) | (F.col("pages") >= LEAST_PAGES)))
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "pattern")))
+    patterns = saved(frequent.groupBy("host").agg(ranked.alias("ranked")).select("host", F.col("ranked.pattern").alias("patterns")), "patterns")
     found = pages.join(patterns, "host").mapInArrow(_evidence, "host string, slot long, mark long, content long").distinct()
     counts = saved(found.groupBy("host", "slot", "mark").agg(F.count(F.lit(1)).alias("pages"))
                    .where(F.col("pages") >= LEAST_PAGES), "counts")
@@ -292,9 +323,9 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for html, pattern, template in zip(batch["html"], batch["pattern"].to_pylist(), batch["template"].to_pylist()):
+            for html, patterns, template in zip(batch["html"], batch["patterns"].to_pylist(), batch["template"].to_pylist()):
                 page, constant = parse(html.as_py()), set(template or ())
-                out.append(main_text(page, constant, align(page, _pattern(pattern))[1] if constant else []))
+                out.append(main_text(page, constant, places(page, patterns) if constant else []))
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(out, pa.string())], ["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()

@@ -109,3 +109,11 @@ def test_deeply_nested_pages_keep_all_text(spark):
     deep = "".join(f"<{tag}>w{i} " for i, tag in enumerate(["div", "ul", "blockquote"] * 1000))  # made-up broken page
     words = " ".join(f"w{i}" for i in range(3000))
     assert _texts(spark, [deep + "<nav>Menu</nav>end", "<p>Other"]) == [words + " end", "Other"]
+
+
+def test_every_layout_of_a_host_loses_its_template(spark):
+    stories = [f"<div>Daily</div><h1>T{i}</h1><p>Text {i}</p>" for i in range(24)]
+    threads = [f"<p>Sign in to reply</p><ul><li>Post {i}</ul><section>Board rules</section>" for i in range(6)]
+    shapes = [f"<h{i}>Head {i}</h{i}><table><tr><td>Imprint</table>" for i in range(1, 7)]  # each shape stands once
+    found = _texts(spark, stories + threads + shapes)
+    assert found == [f"T{i} Text {i}" for i in range(24)] + [f"Post {i}" for i in range(6)] + [f"Head {i}" for i in range(1, 7)]
