@@ -14,8 +14,8 @@ from tablelab.session import run_folder
 BLANKS = " \t\n\x0b\x0c\r"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
-#: Labelled texts of each kind that a classifier learns from, and the longest part of each.
-SAMPLE, LONGEST = 2_000, 20_000
+#: Labelled texts of each kind that a classifier learns from.
+SAMPLE = 2_000
 
 
 def table(spark, data_dir: str, name: str) -> DataFrame:
@@ -63,17 +63,15 @@ def spread_ranks(df: DataFrame, groups: Sequence[str], spot: str, ties: Sequence
             .withColumn(name, F.col("_at") + F.col("_shift")).drop("_cell", "_at", "_shift"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_kind: int = SAMPLE, longest: int = LONGEST,
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_kind: int = SAMPLE,
                     id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, int]]:
     """At most ``per_kind`` texts of each label value, chosen by a hash of their id.
 
-    Of texts over ``longest`` characters, a hash-chosen stretch of that length is learned from.
+    Texts are whole, as a label may be owed to any part of a long one.
     """
     order = F.xxhash64(F.lit(11), F.col("doc_id"))
     kinds = [labels.where(F.col(label) == k).select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
              .orderBy(order).limit(per_kind) for k in (0, 1)]
     chosen = F.broadcast(kinds[0].union(kinds[1]))  # 2 * per_kind ids at most
-    text = whole(text_col)
-    start = F.pmod(F.xxhash64(F.col(id_col)), F.greatest(F.char_length(text) - longest, F.lit(0)) + 1).cast("int") + 1
-    rows = docs.join(chosen, F.col(id_col) == F.col("_id")).select("_id", F.substring(text, start, F.lit(longest)).alias("t"), "_label")
+    rows = docs.join(chosen, F.col(id_col) == F.col("_id")).select("_id", whole(text_col).alias("t"), "_label")
     return [(r["t"], r["_label"]) for r in sorted(rows.collect(), key=lambda r: (r["_id"], r["t"]))]

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tablelab.llm import page_text, quality_cnn, toxicity
+from tablelab.llm.common import labelled_sample
 from tests.llm.rows import SCHEMA, documents
 
 
@@ -38,6 +39,13 @@ def test_toxicity_ignores_named_groups(spark):
     assert toxicity.fit(["a"], [1]).score("any") > 0.9
 
 
+def test_classifiers_learn_from_whole_texts(spark):
+    texts = ["such an idiot " + "plain words " * 5_000 + "you fool", "plain words"]  # made-up texts
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    assert labelled_sample(docs, labels, "toxic") == [(texts[0], 1), (texts[1], 0)]
+
+
 PAGE = """<!doctype html><html><head><title>T {i}</title><style>p{{}}</style></head><body><header>Site</header>
 <div class="cookie-notice">We use cookies {i}</div><nav><a href="/">Home</a></nav><div class="top">Fine News Daily</div>
 <div class="post"><h1>Title&nbsp;{i}</h1><p>First <b>bold</b>ly &amp; {i}<br>next<p>Second  part {i}</div>
