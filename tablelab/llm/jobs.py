@@ -7,11 +7,12 @@ what the operator made.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import (byte_bpe, exact_dedup, ngram_join, page_text, quality_cnn,
+from tablelab.llm import (byte_bpe, exact_dedup, merkle, ngram_join, page_text, quality_cnn,
                           quality_rules, sharding, source_mix, token_files, toxicity)
 from tablelab.llm.common import group_key, labelled_sample, saved, table, whole
 from tablelab.session import run_folder
@@ -104,3 +105,18 @@ def mixture_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.interleave(rows, ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, checked after tampering with a fifth of the texts.
+
+    Tampering lower-cases the ASCII letters of a text, so texts without capitals still verify.
+    """
+    docs = table(spark, data_dir, "documents")
+    leaf = lambda text: merkle.digest(*[merkle.field(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars")], merkle.field(text))
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf(lowered)).otherwise(leaf(F.col("text")))
+    proofs = merkle.write_manifest(docs, run_folder(spark, "manifest"), leaf(F.col("text")), ["doc_id", tampered.alias("seen")])
+    return proofs.select("row.doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("steps")), 256).alias("proof_sha256"),
+                         merkle.fold(F.col("row.seen"), F.col("steps")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
