@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import (byte_bpe, exact_dedup, merkle, ngram_join, page_text, quality_cnn,
+from tablelab.llm import (byte_bpe, exact_dedup, hard_negatives, merkle, ngram_join, page_text, quality_cnn,
                           quality_rules, sharding, source_mix, token_files, toxicity)
 from tablelab.llm.common import group_key, labelled_sample, saved, table, whole
 from tablelab.session import run_folder
@@ -120,3 +120,13 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return proofs.select("row.doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("steps")), 256).alias("proof_sha256"),
                          merkle.fold(F.col("row.seen"), F.col("steps")).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector among all vectors.
+
+    The label of every seventh vector is moved to the next of the ten classes first.
+    """
+    vectors = table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors, F.col("id") % 50 == 0, label=label)
