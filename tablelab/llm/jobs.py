@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm import (byte_bpe, exact_dedup, hard_negatives, merkle, ngram_join, page_text, quality_cnn,
+from tablelab.llm import (byte_bpe, exact_dedup, hard_negatives, merkle, minhash_join, ngram_join, page_text, quality_cnn,
                           quality_rules, sharding, source_mix, token_files, toxicity)
 from tablelab.llm.common import group_key, labelled_sample, saved, table, whole
 from tablelab.session import run_folder
@@ -122,6 +122,12 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         "verified", F.col("folded_root") == F.col("root"))
 
 
+def minhash_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document by colliding MinHash signatures; the smallest id stays."""
+    groups = minhash_join.near_groups(table(spark, data_dir, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard negatives of every fiftieth vector among all vectors.
 

@@ -120,11 +120,11 @@ def write_manifest(docs: DataFrame, folder: str, leaf: Column, keep: Sequence[st
                    group_col: str = "source") -> DataFrame:
     """Write the manifest of ``docs`` to a new ``folder`` and return the proof of every row.
 
-    ``leaf`` is the digest of a row. Returns ``row`` (a struct of the columns ``keep``), ``leaf``, ``subroot``,
+    ``leaf`` is the digest of a row. Returns ``row`` (a struct of the columns ``keep``, else of the id), ``leaf``, ``subroot``,
     ``root`` and ``steps``, the runs that lead from the leaf to the root.
     """
     rows = _written(docs.select(group_key(group_col).alias("group"), F.col(id_col).cast("long").alias("id"), leaf.alias("leaf"),
-                                F.struct(*keep).alias("row")), folder, "leaves")
+                                F.struct(*(keep or [id_col])).alias("row")), folder, "leaves")
     placed = _written(_places(rows, folder), folder, "places")
     most = placed.agg(F.max("n")).first()[0] or 0
     leaf_nodes = placed.groupBy("group", "at").agg(F.max("n").alias("n"), F.min("leaf").alias("digest"))

@@ -59,21 +59,21 @@ class _Words(dict):
 _hash_of = _Words()
 
 
-def shingles(text: str) -> np.ndarray:
-    """The sorted distinct shingle hashes of a text."""
+def shingles(text: str, width: int = WORDS) -> np.ndarray:
+    """The sorted distinct hashes of a text's shingles of ``width`` words, ``WORDS`` at most."""
     words = text.encode().lower().split()
     hashes = np.fromiter(map(_hash_of.__getitem__, words), np.uint64, len(words))
     if not words:
         return hashes
-    if len(words) < WORDS:
+    if len(words) < width:
         return np.array([xxhash.xxh3_64_intdigest(hashes.tobytes(), seed=len(words))], np.uint64)
-    n = len(words) - WORDS + 1
-    mixed = sum(hashes[i:n + i] * _FACTORS[i] for i in range(WORDS))
+    n = len(words) - width + 1
+    mixed = sum(hashes[i:n + i] * _FACTORS[i] for i in range(width))
     mixed = (mixed ^ (mixed >> np.uint64(32))) * _FACTORS[0]
     return np.unique(mixed ^ (mixed >> np.uint64(29)))
 
 
-def _set_id(found: np.ndarray) -> int | None:
+def set_id(found: np.ndarray) -> int | None:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64))) if len(found) else None
 
 
@@ -86,7 +86,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for text in batch["text"]:
                 found = shingles(text.as_py())
                 sizes.append(len(found))
-                nodes.append(_set_id(found))
+                nodes.append(set_id(found))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
                                              ["id", "n_shingles", "node"])
 
@@ -140,7 +140,7 @@ def _send(texts: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 found = shingles(text.as_py())
-                node = _set_id(found)
+                node = set_id(found)
                 if node is not None and node not in sets:
                     sets[node], size = found, size + len(found)
                 if size >= CHUNK or len(sets) == 1 << 16:
