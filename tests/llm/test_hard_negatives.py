@@ -58,6 +58,6 @@ def test_candidates_leave_early():
 
 
 def test_no_anchor_and_no_row(spark):
-    table = spark.createDataFrame(_vectors(20, 3, 1), SCHEMA)
+    table = spark.createDataFrame(_vectors(60, 3, 1), SCHEMA)
     assert hard_negatives.mine(table, F.col("id") < 0).count() == 0
     assert hard_negatives.mine(table.where("false"), F.col("id") % 10 == 0).count() == 0
