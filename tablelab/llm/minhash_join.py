@@ -8,7 +8,9 @@
 3. The coordinates of the others are ordered from rare to frequent. Similar nodes then meet ``SHARED`` times
    in the first 64 - ``LEAST`` + ``SHARED``; the more frequent lists behind them are skipped.
 4. Collisions in these lists are counted. Each node first meets the most typical node of its lists;
-   afterwards only nodes of different groups are paired, so a large group of near copies costs little.
+   afterwards only nodes of different groups are paired, so a large group of near copies costs little. A
+   node with too many shingles that no other text has can't reach any partner in its list and isn't paired,
+   so edited copies that are all too far from each other cost little as well.
 5. Pairs whose whole signatures agree in ``LEAST`` coordinates are kept, and linked if their full sets have
    a similarity of 0.8 or more.
 
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.llm.common import saved, whole
@@ -89,14 +91,14 @@ def _colliding(posts: DataFrame) -> DataFrame:
 
 
 def rare_posts(nodes: DataFrame) -> DataFrame:
-    """node, ``shared`` (coordinates that collide) and ``token``: the lists in which similar nodes meet."""
+    """node and ``token``: the lists in which similar nodes meet."""
     met = _colliding(_posted(nodes, FIRST)).groupBy("node").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= SHARED)
     alive = saved(nodes.join(met.select("node"), "node").select("node", "minima"), "colliding")
     lists = _colliding(_posted(alive, MINIMA)).groupBy("node").agg(F.array_sort(F.collect_list(F.struct("often", "token"))).alias("lists"))
     shared = F.size("lists")
     # Coordinates that nobody shares come first in the order and have no list.
     return lists.where(shared >= LEAST).select(
-        "node", shared.alias("shared"), F.explode(F.slice("lists", F.lit(1), shared - LEAST + SHARED)["token"]).alias("token"))
+        "node", F.explode(F.slice("lists", F.lit(1), shared - LEAST + SHARED)["token"]).alias("token"))
 
 
 def _agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -126,26 +128,44 @@ def _full_sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     return texts.join(chosen, "row").select("node", "text").mapInArrow(describe, "node long, shingles array<long>")
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """node and ``own``: how many of its shingles no other node has."""
+    owners = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("other"))
+    return owners.where("node = other").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+
+
+def _reaches(partner: Column) -> Column:
+    """Whether a node can be similar enough to a partner with that many shingles or more."""
+    return 9 * (F.col("n") - F.col("own")) >= 4 * (F.col("n") + partner) - 1e-6
+
+
 def link_nodes(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, root) of all nodes that have a partner; ``nodes`` is a saved table (node, row, n, minima)."""
-    posts = saved(rare_posts(nodes), "posts")
-    members = saved(nodes.join(posts.select("node").distinct(), "node"), "members")
+    lists = saved(rare_posts(nodes), "lists")
+    members = nodes.join(lists.select("node").distinct(), "node")
     sets = saved(_full_sets(texts, members.select("node", "row")), "full_sets")
-    typical = F.max(F.struct("shared", "node"))["node"].alias("hub")
+    members = saved(members.join(_own_shingles(sets), "node", "left").fillna(0, ["own"]), "members")
+    posts = saved(lists.join(members.select("node", "n", "own"), "node").where(_reaches(0.8 * F.col("n"))), "posts")
+    typical = F.min(F.struct(F.col("own") / F.col("n"), F.col("node").alias("node")))["node"].alias("hub")
     hubs = posts.groupBy("token").agg(typical, F.count(F.lit(1)).alias("size")).where("size > 1").select("token", "hub")
     met = posts.join(hubs, "token").where("node != hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("times"))
     nearest = met.groupBy("node").agg(F.max(F.struct("times", "hub"))["hub"].alias("b")).withColumnRenamed("node", "a")
     links = saved(_linked(saved(_agreeing(nearest, members), "met_hubs"), sets), "hub_links")
     # Now all pairs of different groups: at least one of the two is outside the main group of their list.
     groups = saved(components(links), "hub_groups")
-    grouped = saved(posts.join(groups, "node", "left").select("token", "node", F.coalesce("root", "node").alias("root")), "grouped")
-    spread = grouped.groupBy("token").agg(F.mode("root", deterministic=True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = saved(grouped.join(spread.where("low != high").select("token", "main"), "token"), "mixed")
-    x = mixed.where("root != main").select("token", F.col("node").alias("x"), F.col("root").alias("root_x"))
-    y = mixed.select("token", "main", F.col("node").alias("y"), F.col("root").alias("root_y"))
-    once = (F.col("root_y") == F.col("main")) | (F.col("x") < F.col("y"))
-    times = (x.join(y, "token").where((F.col("root_x") != F.col("root_y")) & once)
-             .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count(F.lit(1)).alias("times")))
+    grouped = saved(posts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped")
+    smallest = grouped.groupBy("token").agg(F.min("n").alias("smallest"))
+    able = saved(grouped.join(smallest, "token").where(_reaches(F.greatest(F.col("smallest"), 0.8 * F.col("n")))).drop("smallest"), "able")
+    spread = able.groupBy("token").agg(F.mode("root", deterministic=True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = saved(able.join(spread.where("low != high").select("token", "main"), "token"), "mixed")
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "own")]
+    x, y = mixed.where("root != main").select("token", *side("x")), mixed.select("token", "main", *side("y"))
+    once = (F.col("root_y") == F.col("main")) | (F.col("node_x") < F.col("node_y"))
+    common = F.least(F.col("n_x") - F.col("own_x"), F.col("n_y") - F.col("own_y"))
+    possible = (F.col("root_x") != F.col("root_y")) & once & (9 * common >= 4 * (F.col("n_x") + F.col("n_y")))
+    times = (x.join(y, "token").where(possible)
+             .groupBy(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).agg(F.count(F.lit(1)).alias("times")))
     across = saved(_agreeing(times.where(F.col("times") >= SHARED).select("a", "b"), members), "met_others")
     return components(links.union(_linked(across, sets)))
 
