@@ -76,8 +76,11 @@ def drop_copies(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", tex
                   "pairs")
     gone = pairs.where(~F.col("kept")).select(F.col("id").alias("_gone_id"), F.col("digest").alias("_gone_digest"))
     same = docs[id_col].cast("long").eqNullSafe(F.col("_gone_id")) & (text_digest(docs[text_col]) == F.col("_gone_digest"))
-    left = docs.join(saved(gone, "gone"), same, "left_anti")
+    # The dropped rows grow with the corpus, so they are never broadcast.
+    left = docs.join(gone.hint("merge"), same, "left_anti")
     repeated = pairs.where(F.col("kept") & (F.col("rows") > 1)).select("id", "digest")
     if repeated.isEmpty():
         return left
-    return (left.withColumn("_digest", text_digest(text_col)).dropDuplicates([id_col, "_digest"]).drop("_digest"))
+    row = F.struct(*[F.col(f"`{c}`") for c in left.columns]).alias("row")
+    once = left.select(F.col(id_col).alias("id"), text_digest(text_col).alias("digest"), row).dropDuplicates(["id", "digest"])
+    return once.select("row.*")

@@ -37,7 +37,7 @@ from tablelab.llm.components import components
 
 WORDS = 5
 #: Shingles that a task gathers before it sends them on, and that a part counts on average.
-CHUNK, PART = 2_000_000, 2_000_000
+CHUNK, PART = 1_000_000, 2_000_000
 #: A shingle of this many nodes in one chunk is frequent everywhere; its nodes aren't sent one by one.
 COMMON = 256
 ALWAYS = np.uint32(0xFFFFFFFF)
@@ -297,5 +297,6 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     Rows that share an id stay if any of them is the one that stays.
     """
     judged = near_groups(docs, id_col, text_col).groupBy("id").agg(F.min(F.col("id") != F.col("component_id")).alias("gone"))
-    gone = saved(judged.where("gone").select(F.col("id").alias("_gone")), "near_copies")
-    return docs.join(gone, docs[id_col].cast("long") == F.col("_gone"), "left_anti")
+    gone = judged.where("gone").select(F.col("id").alias("_gone"))
+    # The dropped ids grow with the corpus, so they are never broadcast.
+    return docs.join(gone.hint("merge"), docs[id_col].cast("long") == F.col("_gone"), "left_anti")

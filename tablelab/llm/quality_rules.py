@@ -151,10 +151,10 @@ def holdout(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> D
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               stratum_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that pass all rules, with all their columns."""
-    known = docs.join(labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("_label_id"), F.col(
-        "quality").alias("_quality")), F.col(id_col) == F.col("_label_id"))
-    fitted = fit_cutoffs(saved(measure(known, text_col, [group_key(stratum_col).alias("stratum"), F.col("_quality").alias(
-        "quality")]), "holdout"))
+    stratum = group_key(stratum_col).alias("stratum")
+    # Labels meet the counts alone. Measuring every text again is cheaper than moving the texts to join verdicts.
+    counts = saved(measure(docs, text_col, [F.col(id_col).cast("long").alias("doc_id"), stratum]), "measured")
+    fitted = fit_cutoffs(holdout(counts, labels))
     whole_row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    judged = judge(measure(docs, text_col, [group_key(stratum_col).alias("stratum"), whole_row]), fitted)
+    judged = judge(measure(docs, text_col, [stratum, whole_row]), fitted)
     return judged.where("kept").select("_row.*")

@@ -94,6 +94,7 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The mixed corpus: the rows of ``docs`` with all their columns, each as often as the mix takes it."""
     sized = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                               word_count(text_col).alias("size")), "sized")
-    taken = with_copies(docs, plan_mix(sized, weights), id_col, source_col).where(F.col("mix_copies") > 0)
-    again = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_copy")
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns], again).drop("mix_copy")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    named = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), row)
+    taken = with_copies(named, plan_mix(sized, weights)).where(F.col("mix_copies") > 0)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select("row.*")
