@@ -9,7 +9,8 @@ node the pages that have it there are counted: a text that many pages and a good
 while their content differs, belongs to the template. Pages that differ only in their links or outside their article
 element have the same content and count once, so an article repeated under changing menus is no template. A
 page's text is what remains, apart from menus, headers, footers, sidebars, notices, adverts, forms and
-reader comments by their element or class; inside an article or main element if the page has one.
+reader comments by their element or class; inside an article or main element if the page has one that is more
+than a teaser.
 
 Counts are summed per host, node and text before any shuffle meets a whole host, and no task gathers a
 host's pages.
@@ -62,12 +63,18 @@ HOLDERS = {"html", "body", "main", "article"}
 ABOUT = set("has with without no not is hide show category tag format type status template".split())
 #: Last parts of names that may follow one of ``ASIDE_WORDS``, as in ``sidebar-wrap``.
 CASES = set("area bar block body box button buttons container inner item items link links list posts section slot unit widget widgets wrap wrapper".split())
+#: What a header belongs to that holds no article text.
+SITE = set("site page global main top nav web header".split())
+#: An article element is the article unless the rest of the page has this many times its text.
+TEASER = 3
 #: A start tag of the first kind ends an open element of the second kinds.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "body": ("head",)}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|iframe|svg|math|select|button|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|noscript|textarea|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"  # an end tag left out hides the rest
+    r"|<(?:svg|canvas|object)(?=[\s/>])[^>]*/>"
+    r"|<(template|svg|select|button|object|canvas)(?=[\s/>])[^>]*>(?:(?!<\2[\s/>]).)*?</\2\s*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>"""
     r"|<[!?/][^>]*>", re.I | re.S)
 _NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -109,11 +116,14 @@ def _aside_name(name: str) -> bool:
     parts = [part for part in _PART.split(name.lower().split("--")[0]) if part]
     if not parts or parts[0] in ABOUT:
         return False
+    if parts[-1] == "header" and len(parts) > 1 and parts[0] not in SITE:
+        return False  # of an entry or a section, with its title
     return parts[-1] in ASIDE_WORDS or (parts[0] in ASIDE_WORDS and all(part in CASES for part in parts[1:]))
 
 
-def _aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDE_TAGS:
+def _aside(tag: str, attributes: str, inside: bool = False) -> bool:
+    """Whether an element holds no article text; ``inside``: it stands in an article, whose header has the title."""
+    if tag in ASIDE_TAGS and not (inside and tag == "header"):
         return True
     if tag in HOLDERS or "=" not in attributes:
         return False
@@ -152,7 +162,7 @@ def parse(html: str) -> Node:
     for token in _TOKEN.finditer(html):
         add(html[at:token.start()])
         at = token.end()
-        _, closing, tag, attributes = token.groups()
+        *_, closing, tag, attributes = token.groups()
         if tag is None:
             continue
         tag = tag.lower()
@@ -172,7 +182,7 @@ def parse(html: str) -> Node:
             while stack[-1][0] == "p" or stack[-1][0] in ENDS.get(tag, ()):
                 close()
             if tag != "hr":
-                aside = _aside(tag, attributes)
+                aside = _aside(tag, attributes, stack[-1][1].inside)
                 stack.append((tag, stack[-1][1].kid(tag + "!" * aside, aside, tag in ("article", "main"))))
                 opened[tag] += 1
         elif tag not in VOID and _aside(tag, attributes) and not attributes.endswith("/"):
@@ -268,8 +278,9 @@ def main_text(page: Node, template: set[int], pairs: list[tuple[Node, int]]) ->
         slots.setdefault(id(leaf), []).append(slot)
     kept = [(*text, leaf.inside) for leaf in page.leaves() if not leaf.aside for text in leaf.texts
             if not any(_mark(slot, text[1]) in template for slot in slots.get(id(leaf), ()))]
-    inside = any(text[-1] for text in kept)
-    return " ".join(text[1] for text in sorted(kept) if text[-1] == inside)
+    size = lambda inside: sum(len(text) for _, text, linked, held in kept if held == inside and not linked)
+    whole_page = not any(text[-1] for text in kept) or size(False) > TEASER * size(True) > 0
+    return " ".join(text[1] for text in sorted(kept) if whole_page or text[-1])
 
 
 def host(url: str | Column) -> Column:

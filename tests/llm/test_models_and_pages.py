@@ -125,3 +125,18 @@ def test_every_layout_of_a_host_loses_its_template(spark):
     shapes = [f"<h{i}>Head {i}</h{i}><table><tr><td>Imprint</table>" for i in range(1, 7)]  # each shape stands once
     found = _texts(spark, stories + threads + shapes)
     assert found == [f"T{i} Text {i}" for i in range(24)] + [f"Post {i}" for i in range(6)] + [f"Head {i}" for i in range(1, 7)]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<header>Site</header><article><header><h1>Title</h1></header><p>Story</article>", "Title Story"),
+    ("<article><div class='entry-header'><h1>Title</h1></div><h2 class='section-header'>Part</h2><p>Story</article>", "Title Part Story"),
+    ("<div class='site-header'>Site</div><p>Story", "Story"),
+    ("<article><p>One <svg/> two</p><p>Three</article>", "One two Three"),
+    ("<article><p>One <svg><title>x</title></svg> two</article>", "One two"),
+    ("<article><button class='x'>Open<p>Story</p><button>Close</button></article>", "Open Story"),
+    ("<title-bar>Bar</title-bar><article><p>Story</article>", "Story"),
+    ("<article><p>As <math><mi>x</mi>=1</math> holds</article>", "As x=1 holds"),
+    ("<article><p>See also</article><div><p>" + "The story goes on. " * 9 + "</div>", "See also" + " The story goes on." * 9),
+])
+def test_article_text_is_kept(page, text):
+    assert _text(page) == text
