@@ -10,7 +10,8 @@
 4. Collisions in these lists are counted. Each node first meets the most typical node of its lists;
    afterwards only nodes of different groups are paired, so a large group of near copies costs little. A
    node with too many shingles that no other text has can't reach any partner in its list and isn't paired,
-   so edited copies that are all too far from each other cost little as well.
+   so edited copies that are all too far from each other cost little as well. Lists that still hold several
+   groups are split by the rarest shingles of their nodes, one of which similar nodes must have in common.
 5. Pairs whose whole signatures agree in ``LEAST`` coordinates are kept, and linked if their full sets have
    a similarity of 0.8 or more.
 
@@ -140,6 +141,30 @@ def _reaches(partner: Column) -> Column:
     return 9 * (F.col("n") - F.col("own")) >= 4 * (F.col("n") + partner) - 1e-6
 
 
+def _mixed(posts: DataFrame, keys: list[str]) -> DataFrame:
+    """The posts in lists that hold several groups, with ``main``, the most frequent group of the list."""
+    lists = posts.groupBy(*keys).agg(F.mode("root", deterministic=True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return posts.join(lists.where("low != high").select(*keys, "main"), keys)
+
+
+def _rare_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node, ``shingle`` and its ``place``, from 1: the rarest shingles of the nodes (node, root, n).
+
+    The rarest shingle that two similar nodes of different groups have in common is among those of both: as
+    many shingles as they must share can't start later in the order.
+    """
+    every = sets.join(nodes, "node").select("node", "root", "n", F.explode("shingles").alias("shingle"))
+    lists = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"), F.min("n").alias("smallest"),
+                                         (F.min("root") != F.max("root")).alias("mixed")).where("often > 1")
+    shared = every.join(lists, "shingle").groupBy("node", "n").agg(
+        F.array_sort(F.collect_list(F.struct("often", "shingle", "smallest", "mixed"))).alias("shared"))
+    placed = shared.select("node", "n", F.size("shared").alias("m"), F.posexplode("shared").alias("at", "one")).select("node", "n", "m", "at", "one.*")
+    # Shingles that only this node has come first; they take places but are in no list.
+    least = F.ceil(4 * (F.col("n") + F.greatest(F.col("smallest"), 0.8 * F.col("n"))) / 9 - 1e-6)
+    place = F.col("at") + 1 + F.col("n") - F.col("m")
+    return placed.where(F.col("mixed") & (place <= F.col("n") - least + 1)).select("node", "shingle", place.alias("place"))
+
+
 def link_nodes(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, root) of all nodes that have a partner; ``nodes`` is a saved table (node, row, n, minima)."""
     lists = saved(rare_posts(nodes), "lists")
@@ -157,14 +182,18 @@ def link_nodes(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     grouped = saved(posts.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped")
     smallest = grouped.groupBy("token").agg(F.min("n").alias("smallest"))
     able = saved(grouped.join(smallest, "token").where(_reaches(F.greatest(F.col("smallest"), 0.8 * F.col("n")))).drop("smallest"), "able")
-    spread = able.groupBy("token").agg(F.mode("root", deterministic=True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = saved(able.join(spread.where("low != high").select("token", "main"), "token"), "mixed")
-    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "own")]
-    x, y = mixed.where("root != main").select("token", *side("x")), mixed.select("token", "main", *side("y"))
+    mixed = saved(_mixed(able, ["token"]).drop("main"), "mixed")
+    # A list of a large group is split by rare shingles, so a node near the group meets few of its members.
+    rare = saved(_rare_shingles(sets, mixed.select("node", "root", "n").distinct()), "rare_shingles")
+    split = saved(_mixed(mixed.join(rare, "node"), ["token", "shingle"]), "split")
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "n", "place")]
+    x, y = split.where("root != main").select("token", "shingle", *side("x")), split.select("token", "shingle", "main", *side("y"))
     once = (F.col("root_y") == F.col("main")) | (F.col("node_x") < F.col("node_y"))
-    common = F.least(F.col("n_x") - F.col("own_x"), F.col("n_y") - F.col("own_y"))
-    possible = (F.col("root_x") != F.col("root_y")) & once & (9 * common >= 4 * (F.col("n_x") + F.col("n_y")))
-    times = (x.join(y, "token").where(possible)
+    # Two nodes of known sizes need a number of common shingles; the rarest of them stands within these places.
+    least = F.ceil(4 * (F.col("n_x") + F.col("n_y")) / 9 - 1e-6)
+    early = (F.col("place_x") <= F.col("n_x") - least + 1) & (F.col("place_y") <= F.col("n_y") - least + 1)
+    possible = (F.col("root_x") != F.col("root_y")) & once & early
+    times = (x.join(y, ["token", "shingle"]).where(possible)
              .groupBy(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).agg(F.count(F.lit(1)).alias("times")))
     across = saved(_agreeing(times.where(F.col("times") >= SHARED).select("a", "b"), members), "met_others")
     return components(links.union(_linked(across, sets)))

@@ -27,23 +27,23 @@ def _groups(rows, width=5):
     return sorted((r[0], len(s), c) for r, s, c in zip(rows, sets, root))
 
 
-def _edited():
+def _edited(edits=9999):
     draw = random.Random(8)
     rows = documents(60)
     base = " ".join(f"w{draw.randrange(500)}" for _ in range(150)).split()
     for i in range(60):  # edited copies of one text, some too far from it
         copy = list(base)
         for _ in range(draw.randrange(9)):
-            copy[draw.randrange(150)] = f"edit{draw.randrange(9999)}"
+            copy[draw.randrange(150)] = f"edit{draw.randrange(edits)}"
         rows.append((1000 + i, " ".join(copy), "en", "a", 0, 0, 0))
     passage = " ".join(f"p{i}" for i in range(60))  # a passage in otherwise different texts
     rows += [(2000 + i, passage + " " + " ".join(f"q{draw.randrange(9999)}" for _ in range(draw.randrange(80))), "en", "b", 0, 0, 0) for i in range(40)]
     return rows
 
 
-@pytest.mark.parametrize("join, width", [(ngram_join, 5), (minhash_join, 4)])
-def test_equals_all_pairs(spark, join, width):
-    rows = _edited()
+@pytest.mark.parametrize("join, width, edits", [(ngram_join, 5, 9999), (minhash_join, 4, 9999), (minhash_join, 4, 2)])
+def test_equals_all_pairs(spark, join, width, edits):
+    rows = _edited(edits)
     got = join.near_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(map(tuple, got)) == _groups(rows, width)
 
