@@ -14,6 +14,7 @@ from tablelab.plans import cleaning_jobs, record_jobs
 from tablelab.sources import entry
 from tablelab.sources.tables import read_table
 from tablelab.sources.upload_parsing import ingest_bytes
+from tablelab.sources.uploads import csv_cells, infer_schema
 from tablelab.streaming import jobs
 
 
@@ -44,6 +45,27 @@ def test_stream_resumes_with_new_part_files(spark, small_dir, tmp_path, job, tab
     assert _rows(again) == _rows(job(spark, small_dir))
 
 
+def test_restarted_stream_keeps_its_cleaner(spark, small_dir, tmp_path):
+    rows = read_table(spark, small_dir, "observations").where("dataset_id = 1")
+    data = tmp_path / "observations.parquet"
+    rows.write.parquet(str(data))
+    jobs.stream_clean_append(spark, str(tmp_path), str(tmp_path / "out")).count()
+    median = rows.dropDuplicates().where("NOT isnan(age)").agg(F.median("age")).first()[0]
+    # Made-up late rows: one without an age, and many old ones that would move the median.
+    late = rows.limit(1).crossJoin(spark.range(1000)).withColumn("obs_id", -1 - F.col("id")).withColumn(
+        "age", F.when(F.col("id") > 0, 90).cast(rows.schema["age"].dataType)).select(rows.columns)
+    late.coalesce(1).write.mode("append").parquet(str(data))
+    again = jobs.stream_clean_append(spark, str(tmp_path), str(tmp_path / "out"))
+    assert again.where("obs_id = -1").first()["age"] == median
+    assert again.where("obs_id < 0").count() == 1000
+
+
+def test_header_without_rows_has_a_schema(spark):
+    files = spark.createDataFrame([(1, "a.csv", b"x,y\n"), (2, "b.csv", b"x,y\n1,\n")], "file_id long, file_name string, content binary")
+    found = sorted(tuple(r) for r in infer_schema(csv_cells(files, headed=True)).collect())
+    assert found == [(1, 1, "x", "double", 0), (1, 2, "y", "double", 0), (2, 1, "x", "bigint", 0), (2, 2, "y", "double", 1)]
+
+
 def test_dataset_ids_stay_long(spark, small_dir):
     for job in (cleaning_jobs.clean_dataset, cleaning_jobs.normalize_dataset, record_jobs.chart_history):
         assert dict(job(spark, small_dir).dtypes)["dataset_id"] == "bigint"
