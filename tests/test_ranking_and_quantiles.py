@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from tablelab.functions import ranking
 from tablelab.functions.ranking import dense_codes, row_numbers, running_totals
 from tablelab.functions.stats import exact_quantiles
 
@@ -58,3 +59,21 @@ def test_exact_quantiles_skip_all_null_groups(spark):
     df = spark.createDataFrame([(1, None), (2, 3.0)], "g long, v double")
     got = exact_quantiles(df, ["g"], "v", [0.5], ["m"]).where(F.col("g") == 1).count()
     assert got == 0
+
+
+def test_small_and_large_groups_have_the_same_quantiles_and_codes(spark, monkeypatch):
+    """Only the groups above the bound, one of them with a null key, go through range partitions."""
+    monkeypatch.setattr(ranking, "SMALL_GROUP", 50)
+    sizes = {None: 120, 1: 300, 2: 7, 3: 50, 4: 1}
+    rows = [(g, float(i * 37 % 11)) for g, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "g long, v double")
+    small, large = ranking.split_by_size(df, ["g"])
+    assert {r["g"] for r in small.distinct().select("g").collect()} == {2, 3, 4}
+    assert {r["g"] for r in large.distinct().select("g").collect()} == {None, 1}
+    got = {r["g"]: (r["n"], r["a"], r["b"]) for r in exact_quantiles(df, ["g"], "v", [0.3, 0.5], ["a", "b"]).collect()}
+    codes = {(r["g"], r["v"]): r["code"] for r in dense_codes(df, ["g"], "v").collect()}
+    for g, n in sizes.items():
+        values = [v for key, v in rows if key == g]
+        assert np.allclose(got.pop(g), (n, *np.quantile(values, [0.3, 0.5])))
+        assert [codes.pop((g, v)) for v in sorted(set(values))] == list(range(len(set(values))))
+    assert not got and not codes
