@@ -25,6 +25,22 @@ def test_nearest_equals_brute_force_with_ties(monkeypatch):
     assert NB.nearest(points[:0], queries, 5).shape == (80, 0)
 
 
+def test_silhouettes_need_no_row_for_every_pair(spark):
+    draw = np.random.default_rng(4)
+    points, label = draw.normal(size=(90, 2)), np.arange(90) % 3
+    label[:1] = 7  # a cluster of one row
+    df = spark.createDataFrame([(i, p.tolist(), int(c)) for i, (p, c) in enumerate(zip(points, label))],
+                               "id long, f array<double>, c int")
+    out = M.silhouette_samples(df, ["id"], "f", "c", None)
+    assert "NestedLoopJoin" not in out._jdf.queryExecution().toString()
+    far = np.sqrt(((points[:, None] - points[None]) ** 2).sum(2))
+    for r in out.collect():
+        i, c = r["id"], r["c"]
+        means = {d: far[i, label == d].sum() / max((label == d).sum() - (d == c), 1) for d in set(label.tolist())}
+        a, b = means.pop(c), min(means.values())
+        assert np.isclose(r["s"], (b - a) / max(a, b) if c != 7 else 0.0)
+
+
 def test_vote_prefers_the_smallest_of_equal_labels(spark):
     row = spark.createDataFrame([(["yes", "no", "no", "yes", "yes"],), ([],)], "near array<string>").select(
         *[NB.vote(F.col("near"), k) for k in (1, 2, 3, 4, 5)]).collect()
