@@ -25,6 +25,17 @@ def test_nearest_equals_brute_force_with_ties(monkeypatch):
     assert NB.nearest(points[:0], queries, 5).shape == (80, 0)
 
 
+def test_cells_give_the_same_neighbours_from_few_distances(monkeypatch):
+    draw = np.random.default_rng(2)
+    points = np.column_stack([draw.normal(size=(6000, 2)).round(1), draw.integers(0, 3, 6000)])
+    queries = np.vstack([points[:300], draw.normal(size=(300, 3)), [[50.0, -50.0, 9.0]]])
+    expected, compared, search = NB.nearest(points, queries, 6), [], NB.nearest
+    monkeypatch.setattr(NB, "nearest", lambda p, q, k: compared.append(len(p) * len(q)) or search(p, q, k))
+    assert (NB.nearest_in(NB.cells(points, 64), queries, 6) == expected).all()
+    assert sum(compared) < len(points) * len(queries) / 3
+    assert (NB.nearest_in(NB.cells(points[:5]), queries, 6) == search(points[:5], queries, 6)).all()
+
+
 def test_silhouettes_need_no_row_for_every_pair(spark):
     draw = np.random.default_rng(4)
     points, label = draw.normal(size=(90, 2)), np.arange(90) % 3
