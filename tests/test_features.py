@@ -1,9 +1,10 @@
-"""Term weights of small documents."""
+"""Term weights of small documents and the ranges of model features."""
 
 import math
 from collections import defaultdict
 
 from tablelab.operators import features as FE
+from tablelab.plans import profiling_jobs
 
 
 def test_term_weights_of_each_document_have_length_one(spark):
@@ -19,3 +20,12 @@ def test_term_weights_of_each_document_have_length_one(spark):
     assert set(weights) == {1, 2}
     rare, common = 2 * (math.log(5 / 2) + 1), math.log(5 / 4) + 1
     assert any(t == "red" and math.isclose(w, rare / math.hypot(rare, common)) for t, w in weights[1])
+
+
+def test_feature_ranges_clean_the_features_alone(spark, monkeypatch):
+    asked, names = [], profiling_jobs.MODEL_FEATURES
+    rows = spark.createDataFrame([[float(i)] * len(names) for i in range(3)], ", ".join(f"{c} double" for c in names))
+    monkeypatch.setattr(profiling_jobs, "cleaned_observations",
+                        lambda session, folder, columns=None: asked.append(columns) or (rows, None))
+    assert profiling_jobs.feature_ranges(spark, "").count() == len(names)
+    assert asked == [names]
