@@ -3,8 +3,10 @@
 import math
 from collections import defaultdict
 
+from tablelab.functions.hashing import seeded_hash
 from tablelab.operators import features as FE
-from tablelab.plans import profiling_jobs
+from tablelab.operators import models as M
+from tablelab.plans import model_jobs, profiling_jobs
 
 
 def test_term_weights_of_each_document_have_length_one(spark):
@@ -29,3 +31,20 @@ def test_feature_ranges_clean_the_features_alone(spark, monkeypatch):
                         lambda session, folder, columns=None: asked.append(columns) or (rows, None))
     assert profiling_jobs.feature_ranges(spark, "").count() == len(names)
     assert asked == [names]
+
+
+def test_test_rows_are_the_first_by_hash(spark):
+    rows = spark.range(1003).selectExpr("id AS obs_id", "id % 7 AS dataset_id")
+    keys = ["obs_id", "dataset_id"]
+    split = M.exact_split(rows, keys).withColumn("h", seeded_hash(42, keys)).toPandas().sort_values("h")
+    assert len(split) == 1003 and not split["is_train"][:201].any() and split["is_train"][201:].all()
+    assert M.exact_split(rows.limit(0), keys).count() == 0
+
+
+def test_balanced_rows_are_kept_for_the_fit(spark):
+    """A fit reads its rows many times, and every reading would search for neighbours again."""
+    rows = spark.range(60).selectExpr("id AS obs_id", "1L AS dataset_id", "array(id * 1D, id % 5 * 1D) AS features",
+                                      "if(id % 4 = 0, 'yes', 'no') AS label")
+    grown = model_jobs.balanced_training(rows)
+    assert grown.is_cached and grown.where("y = 1").count() == grown.where("y = 0").count() == 45
+    grown.unpersist()
