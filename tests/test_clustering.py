@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelab.functions.blocks import block_sums, packed
 from tablelab.operators import clustering
 from tablelab.operators.run_log import claim_block, stored_records
 from tablelab.plans import cluster_jobs
@@ -38,6 +39,18 @@ def test_planted_clusters_and_silhouettes(spark, points, monkeypatch):
     assert [models[k][1] for k in (2, 3, 4, 5)] == sorted((m[1] for m in models.values()), reverse=True)
 
 
+def test_packed_rows_add_up(spark, points):
+    rows = spark.createDataFrame([(p.tolist(),) for p in points], "features array<double>").repartition(5)
+    total = block_sums(packed(rows, "features"), lambda block: np.array([len(block), *block.sum(0)]))
+    assert np.allclose(total, [len(points), *points.sum(0)])
+
+
+def test_equally_near_centres_share_no_point(spark):
+    rows = spark.createDataFrame([([0.0, 1.0],), ([0.0, -1.0],)], "features array<double>")
+    centres, inertia = clustering._pass(packed(rows, "features"), {0: np.array([[1.0, 0.0], [-1.0, 0.0]])})[0]
+    assert centres.tolist() == [[0.0, 0.0], [-1.0, 0.0]] and inertia == pytest.approx(4.0)
+
+
 def test_elbow():
     ks = np.arange(2, 11)
     assert clustering.elbow(ks, np.array([100.0, 60, 20, 18, 16, 14, 12, 11, 10])) == 4
