@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+from tablelab.operators import cleaning
 from tablelab.operators.cleaning import clean, cleaning_report
+from tablelab.plans.cleaning_jobs import normalize_dataset
 
 
 def test_worked_example(spark):
@@ -33,3 +37,27 @@ def test_unseen_category_gets_next_code(spark):
     new = spark.createDataFrame([(1, "z"), (1, " y")], "g long, city string")
     got = sorted(r["city"] for r in model.transform(new).collect())
     assert got == [1, 2]
+
+
+def test_long_and_short_dictionaries_give_the_same_codes(spark, monkeypatch):
+    rows = [(g, f"word {i % (3 + 4 * g)}", None if i % 5 == 0 else "ab"[i % 2]) for g in (0, 1, 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "g long, word string, letter string")
+    new = spark.createDataFrame([(1, "word 0", "z"), (2, "?", None), (9, "word 0", "a"), (None, "word 0", "a")], df.schema)
+    found = []
+    for most in (0, 5, 500):
+        monkeypatch.setattr(cleaning, "LOOKUP", most)
+        out, model = clean(df, "g", None, keep=())
+        found.append([sorted(map(str, d.collect())) for d in (out, model.transform(new), model.transform(new, unseen="null"))])
+    assert found[0] == found[1] == found[2]
+    assert "Row(g=2, word=11, letter=0)" in found[0][1] and "Row(g=2, word=None, letter=0)" in found[0][2]
+
+
+def test_small_datasets_share_the_files_of_the_normalized_table(spark, tmp_path):
+    rows = [(i, i // 4, float(i % 4), 30.0 + i % 3, i % 50, "Norwick", "pro", True, "2022-01-01", None, f"note {i}", 9.5, "no")
+            for i in range(400)]
+    schema = ("obs_id long, dataset_id long, age double, income double, tenure_months long, city string, plan string, is_member boolean, "
+              "signup_date string, last_active timestamp_ntz, comment string, monthly_spend double, churned string")
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(tmp_path, "observations.parquet"))
+    spark.createDataFrame([(1, 1, "x")], "log_id long, dataset_id long, action string").write.parquet(os.path.join(tmp_path, "prep_log.parquet"))
+    written = normalize_dataset(spark, str(tmp_path))
+    assert written.count() == 400 and len(written.inputFiles()) < 100
