@@ -35,3 +35,8 @@ def test_export_reads_back(spark, odd_dir):
     assert out.where(~F.col("roundtrip_ok")).count() == 0
     assert out.agg(F.sum("n_rows")).first()[0] == spark.read.parquet(
         os.path.join(odd_dir, "observations.parquet")).dropDuplicates().count()
+
+
+def test_export_is_read_back_once(spark, small_dir):
+    plan = export_cleaned_csv(spark, small_dir)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("] csv") == 1
