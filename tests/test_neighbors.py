@@ -73,6 +73,23 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark):
     assert np.mean([len(set(found.get(i, [])) & set(true[i])) / 5 for i in range(len(held))]) > 0.9
 
 
+def test_regions_stay_small_and_neighbours_are_found_across_them(spark):
+    draw = np.random.default_rng(3)
+    points = np.column_stack([draw.normal(size=3000), draw.normal(size=3000), draw.integers(0, 2, 3000)])
+    rows, at = NB.regions(points, 100).holding(points)
+    assert sorted(rows) == list(range(3000)) and np.bincount(at).max() <= 100
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "id long, features array<double>")
+    found = {r["id"]: r["near"] for r in NB.approx_knn(df, df, ["id"], ["id"], "features", 5, "id", size=100).collect()}
+    true = brute(points, points, 5)
+    assert np.mean([len(set(found[i]) & set(true[i])) / 5 for i in range(3000)]) > 0.97
+
+
+def test_copies_do_not_hide_each_other(spark):
+    df = spark.createDataFrame([(i, [float(i >= 400)]) for i in range(500)], "id long, features array<double>")
+    found = {r["id"]: r["near"] for r in NB.approx_knn(df, df, ["id"], ["id"], "features", 3, "id", size=10).collect()}
+    assert found == {i: [0, 1, 2] if i < 400 else [400, 401, 402] for i in range(500)}
+
+
 def test_synthetic_rows_lie_between_near_rows_of_their_class(spark):
     rows = labelled(spark, 200)
     grown = M.smote(rows, ["id"], "features", "label").collect()
