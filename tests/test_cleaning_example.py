@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from tablelab.functions import ranking
 from tablelab.operators import cleaning
 from tablelab.operators.cleaning import clean, cleaning_report
 from tablelab.plans.cleaning_jobs import normalize_dataset
@@ -61,3 +62,25 @@ def test_small_datasets_share_the_files_of_the_normalized_table(spark, tmp_path)
     spark.createDataFrame([(1, 1, "x")], "log_id long, dataset_id long, action string").write.parquet(os.path.join(tmp_path, "prep_log.parquet"))
     written = normalize_dataset(spark, str(tmp_path))
     assert written.count() == 400 and len(written.inputFiles()) < 100
+
+
+def test_rows_are_read_once_and_both_ways_to_fit_agree(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(i % 3, None if i % 5 == 0 else float(i * i % 37), None if i % 7 == 0 else f" t{i % 11}", i) for i in range(200)]
+    rows += [(3, None, None, 1), (3, None, "x", 2)]
+    df = spark.createDataFrame(rows, "g long, x double, city string, id long").mapInPandas(counted, "g long, x double, city string, id long")
+
+    def results():
+        out, model = clean(df, "g", None, keep=("id",))
+        return [{tuple(r) for r in part.select(sorted(part.columns)).collect()} for part in (out, model.fences, model.dictionary)]
+
+    gathered = results()
+    assert read.value == len(rows)
+    monkeypatch.setattr(ranking, "SMALL_GROUP", 10)
+    assert results() == gathered
